@@ -9,7 +9,6 @@ published resource), never to traffic rows.
 
 from __future__ import annotations
 
-import unicodedata
 from functools import reduce
 
 import pandas as pd
@@ -53,17 +52,23 @@ PASSENGER_SYNONYMS = {"VEÍCULO PEQUENO": "PASSEIO", "VEICULO PEQUENO": "PASSEIO
 _SEP_OUTSIDE_QUOTES = ';(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
 
-def _fold_one(text):
-    if text is None:
-        return None
-    decomposed = unicodedata.normalize("NFKD", text)
-    return decomposed.encode("ascii", "ignore").decode("ascii").lower()
+def _fold_udf():
+    # Built inside a factory so that the function is shipped to Python
+    # workers by value and does not need this package installed there.
+    def fold(names: pd.Series) -> pd.Series:
+        import unicodedata
 
+        def one(text):
+            decomposed = unicodedata.normalize("NFKD", text)
+            return decomposed.encode("ascii", "ignore").decode("ascii").lower()
 
-@pandas_udf("string")
-def fold_ascii(names: pd.Series) -> pd.Series:
-    """NFKD-decompose, drop characters outside ASCII, lower-case; null stays null."""
-    return names.map(_fold_one, na_action="ignore")
+        return names.map(one, na_action="ignore")
+
+    return pandas_udf(fold, "string")
+
+
+# NFKD-decompose, drop characters outside ASCII, lower-case; null stays null.
+fold_ascii = _fold_udf()
 
 
 def strip_edges(c: Column) -> Column:
@@ -142,7 +147,7 @@ def parse_br_number(c: Column) -> Column:
     text = F.regexp_replace(F.regexp_replace(c, r"\.", ""), ",", ".")
     text = strip_edges(text)
     valid = text.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)$")
-    number = F.when(valid, text).try_cast("decimal(38,6)")
+    number = F.when(valid, text).try_cast("decimal(38,18)")
     return F.round(number, 2).try_cast("decimal(18,2)")
 
 
@@ -152,30 +157,25 @@ def extract_int(c: Column) -> Column:
     return F.when(found != "", found.try_cast("int"))
 
 
-def _calendar_date(y: Column, m: Column, d: Column) -> Column:
-    iso = F.concat_ws("-", F.lpad(y, 4, "0"), F.lpad(m, 2, "0"), F.lpad(d, 2, "0"))
-    in_range = (y.cast("int") >= 1677) & (y.cast("int") <= 2262)
-    return F.when(in_range, F.try_to_date(iso, F.lit("yyyy-MM-dd")))
+_DMY = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
+_MY = r"^(\d{1,2})/(\d{4})$"
 
 
 def parse_month(c: Column) -> Column:
     """Trimmed d/M/yyyy, else M/yyyy, to the first day of its month; else null.
 
     Day and month take one or two digits, the year four, the date must exist
-    and the year lie in 1677..2262.
+    and the year lie in 1677..2262.  The text is rewritten to year-month-day
+    by one regular expression and parsed strictly, which rejects impossible
+    days and months.
     """
     text = strip_edges(c)
-    dmy = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
-    my = r"^(\d{1,2})/(\d{4})$"
-    as_dmy = F.when(
-        text.rlike(dmy),
-        _calendar_date(F.regexp_extract(text, dmy, 3), F.regexp_extract(text, dmy, 2), F.regexp_extract(text, dmy, 1)),
-    )
-    as_my = F.when(
-        text.rlike(my),
-        _calendar_date(F.regexp_extract(text, my, 2), F.regexp_extract(text, my, 1), F.lit("1")),
+    iso = (
+        F.when(text.rlike(_DMY), F.regexp_replace(text, _DMY, "$3-$2-$1"))
+        .when(text.rlike(_MY), F.regexp_replace(text, _MY, "$2-$1-1"))
     )
-    return F.trunc(F.coalesce(as_dmy, as_my), "month")
+    year = F.substring(iso, 1, 4).cast("int")
+    return F.trunc(F.when(year.between(1677, 2262), F.try_to_date(iso, "yyyy-M-d")), "month")
 
 
 def days_in_month(month: Column) -> Column:

@@ -95,17 +95,20 @@ def parse_lines(lines: DataFrame, accepted: DataFrame) -> DataFrame:
     accepted-file table has one row per year, so it is broadcast after a size
     check; the traffic lines are never shuffled here.
     """
-    parts = split_fields(F.col("line"))
-    return (
+    # The split is projected once and the fields are read from the array in
+    # a second projection, so the split regex runs once per line.
+    split = (
         lines.where(F.col("line") != "")
         .join(small_side(accepted), "file_name")
-        .select(
-            *[raw_field(parts, i).alias(name) for i, name in enumerate(RAW_FIELDS)],
-            F.col("file_name").alias("arquivo_origem"),
-            "arquivo_original",
-            "ano",
-            "line_no",
-        )
+        .select("file_name", "arquivo_original", "ano", "line_no", split_fields(F.col("line")).alias("_parts"))
+    )
+    parts = F.col("_parts")
+    return split.select(
+        *[raw_field(parts, i).alias(name) for i, name in enumerate(RAW_FIELDS)],
+        F.col("file_name").alias("arquivo_origem"),
+        "arquivo_original",
+        "ano",
+        "line_no",
     )
 
 

@@ -48,8 +48,10 @@ SILVER_KEY = [
 # Vehicle-type spellings that mean a passenger car.
 PASSENGER_SYNONYMS = {"VEÍCULO PEQUENO": "PASSEIO", "VEICULO PEQUENO": "PASSEIO"}
 
-# ';' that is not inside a double-quoted section of the line.
-_SEP_OUTSIDE_QUOTES = ';(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# ';' that is not inside a double-quoted section of the line.  The
+# quantifiers are possessive so that the look-ahead scans the rest of the
+# line once, without backtracking.
+_SEP_OUTSIDE_QUOTES = ';(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
 
 
 def _fold_udf():
@@ -77,8 +79,11 @@ def strip_edges(c: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """Split a line on ';' outside double quotes; keeps empty trailing fields."""
-    return F.split(line, _SEP_OUTSIDE_QUOTES, -1)
+    """Split a line on ';' outside double quotes; keeps empty trailing fields.
+
+    Lines without a double quote, nearly all of them, take a plain split.
+    """
+    return F.when(line.contains('"'), F.split(line, _SEP_OUTSIDE_QUOTES, -1)).otherwise(F.split(line, ";", -1))
 
 
 def field_count(line: Column) -> Column:
@@ -138,29 +143,58 @@ def map_synonyms(c: Column, mapping: dict[str, str]) -> Column:
     return reduce(lambda acc, kv: F.when(c == kv[0], kv[1]).otherwise(acc), mapping.items(), c)
 
 
+def br_number_text(c: Column) -> Column:
+    """A Brazilian number rewritten with '.' as decimal mark: every '.' deleted, ',' -> '.'."""
+    return strip_edges(F.translate(F.regexp_replace(c, r"\.", ""), ",", "."))
+
+
+def number_from_text(text: Column) -> Column:
+    """Optional sign, digits and at most one '.', rounded to 2 decimals; anything else null."""
+    valid = text.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)$")
+    return F.round(F.when(valid, text).try_cast("decimal(38,18)"), 2).try_cast("decimal(18,2)")
+
+
 def parse_br_number(c: Column) -> Column:
     """Brazilian number: every '.' deleted, ',' read as decimal mark, 2 decimals.
 
     Only an optional sign, digits and at most one decimal mark are accepted
     (outer spaces allowed); anything else, NaN and infinity included, is null.
     """
-    text = F.regexp_replace(F.regexp_replace(c, r"\.", ""), ",", ".")
-    text = strip_edges(text)
-    valid = text.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)$")
-    number = F.when(valid, text).try_cast("decimal(38,18)")
-    return F.round(number, 2).try_cast("decimal(18,2)")
+    return number_from_text(br_number_text(c))
+
+
+def first_digits(c: Column) -> Column:
+    """The first run of ASCII digits as text; '' when there is none."""
+    return F.regexp_extract(c, r"(\d+)", 1)
+
+
+def int_from_digits(digits: Column) -> Column:
+    return F.when(digits != "", digits.try_cast("int"))
 
 
 def extract_int(c: Column) -> Column:
     """First run of ASCII digits as an int, else null."""
-    found = F.regexp_extract(c, r"(\d+)", 1)
-    return F.when(found != "", found.try_cast("int"))
+    return int_from_digits(first_digits(c))
 
 
 _DMY = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
 _MY = r"^(\d{1,2})/(\d{4})$"
 
 
+def month_iso_text(text: Column) -> Column:
+    """Trimmed d/M/yyyy or M/yyyy text rewritten as yyyy-M-d (day 1 for M/yyyy); else null."""
+    return (
+        F.when(text.rlike(_DMY), F.regexp_replace(text, _DMY, "$3-$2-$1"))
+        .when(text.rlike(_MY), F.regexp_replace(text, _MY, "$2-$1-1"))
+    )
+
+
+def month_from_iso(iso: Column) -> Column:
+    """First day of the month of a yyyy-M-d text; null for impossible dates or years outside 1677..2262."""
+    year = F.substring(iso, 1, 4).cast("int")
+    return F.trunc(F.when(year.between(1677, 2262), F.try_to_date(iso, "yyyy-M-d")), "month")
+
+
 def parse_month(c: Column) -> Column:
     """Trimmed d/M/yyyy, else M/yyyy, to the first day of its month; else null.
 
@@ -169,13 +203,7 @@ def parse_month(c: Column) -> Column:
     by one regular expression and parsed strictly, which rejects impossible
     days and months.
     """
-    text = strip_edges(c)
-    iso = (
-        F.when(text.rlike(_DMY), F.regexp_replace(text, _DMY, "$3-$2-$1"))
-        .when(text.rlike(_MY), F.regexp_replace(text, _MY, "$2-$1-1"))
-    )
-    year = F.substring(iso, 1, 4).cast("int")
-    return F.trunc(F.when(year.between(1677, 2262), F.try_to_date(iso, "yyyy-M-d")), "month")
+    return month_from_iso(month_iso_text(strip_edges(c)))
 
 
 def days_in_month(month: Column) -> Column:

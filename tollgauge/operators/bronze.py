@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollgauge.functions.columns import RAW_FIELDS, row_fingerprint
-from tollgauge.sources.catalog import file_manifest
-from tollgauge.sources.landing import accepted_files, drop_header_rows, parse_lines
+from tollgauge.sources.landing import drop_header_rows, parse_lines
 
 LINEAGE = ["arquivo_origem", "arquivo_original"]
 BRONZE_COLUMNS = RAW_FIELDS + LINEAGE + ["linha_hash"]
@@ -30,13 +29,13 @@ def null_safe_equal(left: DataFrame, right: DataFrame, cols: list[str]):
     return cond
 
 
-def header_free_rows(catalog: DataFrame, landed: DataFrame, lines: DataFrame) -> DataFrame:
-    """Rows of accepted manifest files after header removal, before deduplication.
+def header_free_rows(lines: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Rows of the accepted files after header removal, before deduplication.
 
+    accepted has one row per loadable file (ano, file_name, arquivo_original).
     Columns: the eight raw fields, arquivo_origem, arquivo_original, ano, line_no.
     """
-    manifest = file_manifest(catalog)
-    return drop_header_rows(parse_lines(lines, accepted_files(manifest, landed, lines)))
+    return drop_header_rows(parse_lines(lines, accepted))
 
 
 def deduplicate(rows: DataFrame) -> DataFrame:
@@ -54,9 +53,9 @@ def deduplicate(rows: DataFrame) -> DataFrame:
     )
 
 
-def bronze(catalog: DataFrame, landed: DataFrame, lines: DataFrame) -> DataFrame:
+def bronze(lines: DataFrame, accepted: DataFrame) -> DataFrame:
     """The Bronze table: eight raw text fields, two lineage columns and linha_hash."""
-    return deduplicate(header_free_rows(catalog, landed, lines))
+    return deduplicate(header_free_rows(lines, accepted))
 
 
 def duplicate_rows(rows: DataFrame) -> DataFrame:

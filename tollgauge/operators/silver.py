@@ -1,6 +1,6 @@
 """Silver: typed, standardised traffic rows, one per seven-column key.
 
-Standardisation is a single projection of built-in expressions.  The key
+Standardisation is a chain of projections of built-in expressions.  The key
 consolidation keeps the largest volume with a grouped ``max``, which Spark
 pre-aggregates map-side; it is the only shuffle of the layer.
 """
@@ -14,12 +14,17 @@ from tollgauge.functions.columns import (
     LABEL_FIELDS,
     PASSENGER_SYNONYMS,
     SILVER_KEY,
-    extract_int,
+    br_number_text,
+    first_digits,
+    int_from_digits,
     map_synonyms,
-    parse_br_number,
-    parse_month,
+    month_from_iso,
+    month_iso_text,
+    number_from_text,
     standardize_label,
+    strip_edges,
 )
+from tollgauge.functions.joins import small_side
 
 SILVER_COLUMNS = SILVER_KEY + ["volume_total"]
 
@@ -29,25 +34,38 @@ def standardize(bronze: DataFrame, keep_unknown_axles: bool = False, keep: list[
 
     With keep_unknown_axles an axle category without digits becomes 0 instead
     of null.  Columns in keep are carried along unchanged.
+
+    The work is split into three projections, each reading the previous
+    one's columns: trimmed texts first, then rewritten texts, then typed
+    values.  A text used several times is computed once, and each generated
+    method stays small.
     """
-    # Labels are trimmed and upper-cased in a first projection; the typed
-    # columns are derived from it in a second one.  Keeping the two apart
-    # keeps each generated method small.
-    labels = {c: standardize_label(F.col(c)) for c in LABEL_FIELDS}
-    labels["tipo_de_veiculo"] = map_synonyms(labels["tipo_de_veiculo"], PASSENGER_SYNONYMS)
-    raw = ["mes_ano", "categoria_eixo", "volume_total"]
-    carried = [c for c in (keep or []) if c not in LABEL_FIELDS + raw]
-    first = bronze.select(*[labels[c].alias(c) for c in LABEL_FIELDS], *raw, *carried)
-    axles = extract_int(F.col("categoria_eixo"))
+    carried = [c for c in (keep or []) if c not in SILVER_COLUMNS]
+    trimmed = bronze.select(
+        *[standardize_label(F.col(c)).alias(c) for c in LABEL_FIELDS],
+        strip_edges(F.col("mes_ano")).alias("_month"),
+        first_digits(F.col("categoria_eixo")).alias("_axles"),
+        br_number_text(F.col("volume_total")).alias("_volume"),
+        *carried,
+    )
+    rewritten = trimmed.select(
+        *[c for c in LABEL_FIELDS if c != "tipo_de_veiculo"],
+        map_synonyms(F.col("tipo_de_veiculo"), PASSENGER_SYNONYMS).alias("tipo_de_veiculo"),
+        month_iso_text(F.col("_month")).alias("_month"),
+        "_axles",
+        "_volume",
+        *carried,
+    )
+    axles = int_from_digits(F.col("_axles"))
     if keep_unknown_axles:
         axles = F.coalesce(axles, F.lit(0))
     typed = {
         **{c: F.col(c) for c in LABEL_FIELDS},
-        "mes_ano": parse_month(F.col("mes_ano")),
+        "mes_ano": month_from_iso(F.col("_month")),
         "categoria_eixo": axles,
-        "volume_total": parse_br_number(F.col("volume_total")),
+        "volume_total": number_from_text(F.col("_volume")),
     }
-    return first.select(*[typed[c].alias(c) for c in SILVER_COLUMNS], *carried)
+    return rewritten.select(*[typed[c].alias(c) for c in SILVER_COLUMNS], *carried)
 
 
 def with_valid_keys(std: DataFrame) -> DataFrame:
@@ -115,7 +133,7 @@ def late_restatements(bronze: DataFrame, manifest: DataFrame) -> DataFrame:
     earlier files, and a late row is a revision when that range holds a value
     other than its own.
     """
-    years = F.broadcast(manifest.select("arquivo_origem", F.col("ano").alias("ano_arquivo")))
+    years = small_side(manifest.select("arquivo_origem", F.col("ano").alias("ano_arquivo")))
     std = (
         standardize(bronze, keep=["arquivo_origem"])
         .where(F.col("mes_ano").isNotNull())

@@ -12,29 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollgauge.functions.columns import RAW_FIELDS, field_count, raw_field, split_fields
+from tollgauge.functions.joins import small_side
 
 HEADER_TOKEN = "concessionaria"
 MIN_FIELDS = len(RAW_FIELDS)
 
-# A manifest has one row per year; more than this means the catalog is not
-# what the selection rule expects, and the manifest is no longer broadcast.
-MANIFEST_BROADCAST_ROWS = 10_000
-
-
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one input table (a Parquet file or folder) below root."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def small_side(df: DataFrame, max_rows: int = MANIFEST_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast-hint a side whose row count is checked to be below max_rows.
-
-    Above the bound the plain DataFrame is returned and Spark picks a shuffle
-    join (or an adaptive broadcast from runtime statistics).
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def first_lines(lines: DataFrame) -> DataFrame:
     """The lowest-line_no line of each file (a partial aggregate, no sort)."""
     return lines.groupBy("file_name").agg(F.min_by("line", "line_no").alias("first_line"))

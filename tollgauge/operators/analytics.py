@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tollgauge.functions.columns import ratio
 from tollgauge.operators.gold import fill_labels
+from tollgauge.sources.warehouse import default_root, read_back, write_table
 
 # Starting centres of the three criticality clusters on the normalised index.
 CLUSTER_START = (0.0, 0.5, 1.0)
@@ -74,11 +75,22 @@ def criticality_clusters(normalized: DataFrame, start: tuple[float, ...] = CLUST
     to the driver.  grupo 1 is the highest centre.
     """
     points = normalized.where(F.col("indice_normalizado").isNotNull()).select("id_praca", "indice_normalizado")
+    # The rounds re-read the points many times: store them once, as a table
+    # in the session's checkpoint folder, instead of recomputing the plan
+    # that produced them in every round.
+    spark = points.sparkSession
+    scratch = default_root(spark, "clusters")
+    write_table(points, scratch, "points")
+    points = read_back(spark, scratch, "points")
     centres = list(start)
+    # Means are summed as decimals, so that a round gives the same centres
+    # whatever the order of the partial sums, and "no plaza moved" is
+    # detected as centres that stay exactly the same.
+    exact = F.col("indice_normalizado").cast("decimal(38,18)")
     for _ in range(CLUSTER_MAX_ROUNDS):
         means = {
-            r["_k"]: r["m"]
-            for r in _assign(points, centres).groupBy("_k").agg(F.avg("indice_normalizado").alias("m")).collect()
+            r["_k"]: float(r["m"])
+            for r in _assign(points, centres).groupBy("_k").agg(F.avg(exact).alias("m")).collect()
         }
         moved = [means.get(i, c) for i, c in enumerate(centres)]
         if moved == centres:

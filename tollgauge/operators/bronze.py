@@ -14,17 +14,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollgauge.functions.columns import RAW_FIELDS, row_fingerprint
+from tollgauge.functions.joins import small_side
 from tollgauge.sources.landing import drop_header_rows, parse_lines
 
 LINEAGE = ["arquivo_origem", "arquivo_original"]
 BRONZE_COLUMNS = RAW_FIELDS + LINEAGE + ["linha_hash"]
 
 
-def null_safe_equal(left: DataFrame, right: DataFrame, cols: list[str]):
-    """Join condition on cols where null equals null."""
+def null_safe_equal(left: str, right: str, cols: list[str]):
+    """Join condition between two aliased sides on cols, where null equals null."""
     cond = None
     for c in cols:
-        term = left[c].eqNullSafe(right[c])
+        term = F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}"))
         cond = term if cond is None else cond & term
     return cond
 
@@ -38,42 +39,55 @@ def header_free_rows(lines: DataFrame, accepted: DataFrame) -> DataFrame:
     return drop_header_rows(parse_lines(lines, accepted))
 
 
-def deduplicate(rows: DataFrame) -> DataFrame:
-    """One row per distinct eight-field tuple, lineage of its lowest (ano, line_no) row."""
-    first = F.min(F.struct("ano", "line_no", "arquivo_origem", "arquivo_original")).alias("_first")
+def deduplicate(rows: DataFrame, accepted: DataFrame) -> DataFrame:
+    """One row per distinct eight-field tuple, with the lineage of its lowest-ano file.
+
+    Each year has one accepted file, so the file is known from the year: the
+    aggregation keeps only min(ano), a fixed-width value that Spark's hash
+    aggregate combines map-side, and the file names come from a broadcast
+    join with the accepted files (one row per year).
+    """
+    files = small_side(
+        accepted.select(
+            F.col("ano").alias("_ano"), F.col("file_name").alias("arquivo_origem"), "arquivo_original"
+        )
+    )
     return (
         rows.groupBy(*RAW_FIELDS)
-        .agg(first)
-        .select(
-            *RAW_FIELDS,
-            F.col("_first.arquivo_origem").alias("arquivo_origem"),
-            F.col("_first.arquivo_original").alias("arquivo_original"),
-            row_fingerprint(RAW_FIELDS).alias("linha_hash"),
-        )
+        .agg(F.min("ano").alias("_ano"))
+        .join(files, "_ano")
+        .select(*RAW_FIELDS, "arquivo_origem", "arquivo_original", row_fingerprint(RAW_FIELDS).alias("linha_hash"))
     )
 
 
 def bronze(lines: DataFrame, accepted: DataFrame) -> DataFrame:
     """The Bronze table: eight raw text fields, two lineage columns and linha_hash."""
-    return deduplicate(header_free_rows(lines, accepted))
+    return deduplicate(header_free_rows(lines, accepted), accepted)
 
 
 def duplicate_rows(rows: DataFrame) -> DataFrame:
     """Second and later copies of a raw tuple, by (ano, line_no) order.
 
-    The first copy of each tuple is found with a partial aggregate and joined
+    The first copy of each tuple is found with partial aggregates and joined
     back, instead of a window over the tuple: a tuple repeated millions of
     times is then split across tasks by adaptive skew-join handling rather
-    than sorted inside one task.
+    than sorted inside one task.  First the lowest year of each tuple, then
+    the lowest line within that year; both are fixed-width minimums.
     """
-    firsts = rows.groupBy(*RAW_FIELDS).agg(F.min(F.struct("ano", "line_no")).alias("_first"))
-    r, f = rows.alias("r"), firsts.alias("f")
-    joined = r.join(f, null_safe_equal(r, f, RAW_FIELDS), "inner")
-    is_copy = (F.col("r.ano") != F.col("f._first.ano")) | (F.col("r.line_no") != F.col("f._first.line_no"))
-    return joined.where(is_copy).select(
-        *[F.col(f"r.{c}").alias(c) for c in RAW_FIELDS],
-        F.col("r.arquivo_origem").alias("arquivo_origem"),
-        F.col("r.line_no").alias("line_no"),
+    first_year = rows.groupBy(*RAW_FIELDS).agg(F.min("ano").alias("_ano"))
+    in_first_year = rows.alias("r").join(
+        first_year.alias("f"), null_safe_equal("r", "f", RAW_FIELDS) & (F.col("r.ano") == F.col("f._ano")), "left_semi"
+    )
+    first_line = in_first_year.groupBy(*RAW_FIELDS, "ano").agg(F.min("line_no").alias("_line"))
+    cond = (
+        null_safe_equal("r", "f", RAW_FIELDS)
+        & (F.col("r.ano") == F.col("f.ano"))
+        & (F.col("r.line_no") == F.col("f._line"))
+    )
+    return (
+        rows.alias("r")
+        .join(first_line.alias("f"), cond, "left_anti")
+        .select(*RAW_FIELDS, "arquivo_origem", "line_no")
     )
 
 

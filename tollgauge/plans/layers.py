@@ -86,7 +86,7 @@ def bronze_layer(spark: SparkSession, src: TrafficSources, root: str) -> DataFra
     write_report(resource_log(src.catalog), root, "resource_log")
     write_report(file_quarantine(src.manifest(), src.landed, src.lines), root, "file_quarantine")
     rows = src.header_free()
-    write_table(bronze_ops.deduplicate(rows), root, "bronze")
+    write_table(bronze_ops.deduplicate(rows, src.accepted()), root, "bronze")
     stored = read_back(spark, root, "bronze")
     write_report(quality.null_profile(stored), root, "bronze_null_profile")
     copies = bronze_ops.duplicate_rows(rows)

@@ -103,3 +103,23 @@ def cross_file_duplicates(rows: DataFrame) -> DataFrame:
             F.size("_files").cast("int").alias("n_arquivos"),
         )
     )
+
+
+def loaded_files(existing: DataFrame) -> DataFrame:
+    """The files a stored Bronze already holds rows of (one row per file)."""
+    return existing.select(F.col("arquivo_origem").alias("file_name")).distinct()
+
+
+def merge_new_rows(existing: DataFrame, new_rows: DataFrame, accepted: DataFrame) -> DataFrame:
+    """A stored Bronze merged with the header-free rows of newly loaded files.
+
+    The stored rows get their file's year back from the accepted files (one
+    row per year, broadcast), and the union is deduplicated exactly as a full
+    load is: each eight-field tuple once, with the lineage of its lowest-year
+    file.  A new file of an earlier year therefore takes over the lineage of
+    tuples it shares with the stored rows, and the result equals a full load
+    of all files.  Only the new files' lines are parsed.
+    """
+    years = small_side(accepted.select(F.col("file_name").alias("arquivo_origem"), "ano"))
+    stored = existing.join(years, "arquivo_origem").select(*RAW_FIELDS, "ano")
+    return deduplicate(stored.unionByName(new_rows.select(*RAW_FIELDS, "ano")), accepted)

@@ -171,3 +171,16 @@ def late_restatements(bronze: DataFrame, manifest: DataFrame) -> DataFrame:
             F.count_if(F.coalesce(revised, F.lit(False))).cast("long").alias("revisadas"),
         )
     )
+
+
+def upsert(existing: DataFrame, new_bronze: DataFrame, keep_unknown_axles: bool = False) -> DataFrame:
+    """A stored Silver with new Bronze rows merged in by the seven-column key.
+
+    The new rows are standardised and consolidated on their own, then each
+    key keeps the larger of its stored and new volumes; keys seen only in the
+    new rows are inserted.  Because the largest volume per key does not
+    depend on how the rows are split, the result equals Silver rebuilt from
+    the whole Bronze.
+    """
+    incoming = silver(new_bronze, keep_unknown_axles)
+    return consolidate(existing.select(*SILVER_COLUMNS).unionByName(incoming))

@@ -21,7 +21,7 @@ from tollgauge.operators import quality
 from tollgauge.operators import silver as silver_ops
 from tollgauge.sources.catalog import file_manifest, resource_log
 from tollgauge.sources.landing import accepted_files, file_quarantine, read_table
-from tollgauge.sources.warehouse import read_back, table_exists, write_report, write_table
+from tollgauge.sources.warehouse import checkpoint_dir, read_back, table_exists, write_report, write_table
 
 DUPLICATE_REPORT_ROWS = 1000
 
@@ -183,3 +183,51 @@ def gold_from_sources(src: TrafficSources, keep_unknown_axles: bool = False) ->
     """
     bronze = src.bronze()
     return gold_ops.gold_tables(silver_ops.silver(bronze, keep_unknown_axles))
+
+
+def bronze_append(spark: SparkSession, src: TrafficSources, root: str, name: str = "bronze") -> DataFrame:
+    """Load only the accepted files that the stored Bronze under root lacks.
+
+    Without a stored Bronze this is a full load.  Otherwise the pending files
+    are the accepted ones whose name is not among Bronze's arquivo_origem;
+    only their lines are parsed, and their rows are merged into the stored
+    table.  With nothing pending the stored table is returned untouched, so
+    a rerun after a stop reloads nothing.  The merged rows are checkpointed
+    before the table is replaced, because the merge reads the table it
+    overwrites.
+    """
+    if not table_exists(spark, root, name):
+        write_table(src.bronze(), root, name)
+        return read_back(spark, root, name)
+    stored = read_back(spark, root, name)
+    pending = src.accepted().join(small_side(bronze_ops.loaded_files(stored)), "file_name", "left_anti")
+    pending = local_copy(pending)
+    if pending.isEmpty():
+        return stored
+    checkpoint_dir(spark)
+    new_rows = bronze_ops.header_free_rows(src.lines, pending)
+    merged = bronze_ops.merge_new_rows(stored, new_rows, src.accepted()).checkpoint()
+    write_table(merged, root, name)
+    return read_back(spark, root, name)
+
+
+def silver_upsert_layer(
+    spark: SparkSession, new_bronze: DataFrame, root: str, keep_unknown_axles: bool = False, name: str = "silver"
+) -> DataFrame:
+    """Merge new Bronze rows into the stored Silver under root and replace it.
+
+    Without a stored Silver the new rows form it.  The merged table is
+    checkpointed before it replaces the stored one it was read from, and its
+    seven-column key is checked afterwards.
+    """
+    if not table_exists(spark, root, name):
+        return silver_layer(spark, new_bronze, root, keep_unknown_axles, name)
+    checkpoint_dir(spark)
+    stored = read_back(spark, root, name)
+    merged = silver_ops.upsert(stored, new_bronze, keep_unknown_axles).checkpoint()
+    write_table(merged, root, name)
+    result = read_back(spark, root, name)
+    check = silver_ops.key_check(result).first()
+    if check["duplicados"]:
+        raise ValueError(f"{name}: {check['duplicados']} rows repeat a seven-column key")
+    return result

@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 # Whitespace that Python's str.strip() removes: Unicode White_Space plus the
 # ASCII information separators \x1c-\x1f.
@@ -66,7 +67,7 @@ def _fold_udf():
 
         return names.map(one, na_action="ignore")
 
-    return pandas_udf(fold, "string")
+    return pandas_udf(fold, StringType())
 
 
 # NFKD-decompose, drop characters outside ASCII, lower-case; null stays null.

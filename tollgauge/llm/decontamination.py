@@ -21,12 +21,14 @@ EDITS = 0.05  # edits allowed for each character of a passage
 BLOCK_CHARACTERS = 1_000_000  # of passages that a task searches for at once
 FACTOR = 0x9E3779B97F4A7C15
 FILTER_BITS = 20
-WHITE = {ord(c): " " for c in "\t\n\r\x0b\x0c\xa0"}
+WHITE = "\t\n\r\x0b\x0c\xa0"
 
 
 def plain(text: str | None) -> str:
     """The text in lower case with spaces for other white space, of the same length."""
-    text = (text or "").translate(WHITE)
+    text = text or ""
+    for character in WHITE:
+        text = text.replace(character, " ")
     low = text.lower()
     return low if len(low) == len(text) else "".join(c if len(c.lower()) > 1 else c.lower() for c in text)
 
@@ -79,12 +81,15 @@ def index(ids: list, texts: list[str | None], rate: float = EDITS) -> Passages:
     return Passages([i for i, _ in kept], [text for _, text in kept], edits, lengths + 1 - Q * (edits + 1), grams, np.r_[starts, len(every)], owners, offsets, seen)
 
 
-def aligned(passage: np.ndarray, text: np.ndarray, low: int, width: int) -> tuple[int, int]:
-    """Fewest edits that turn the passage into text[s:e], and e, for an alignment on the diagonals low to low + width."""
+def aligned(passage: np.ndarray, text: np.ndarray, low: int, width: int, anchored: bool = False) -> tuple[int, int]:
+    """Fewest edits that turn the passage into text[s:e], and e, for an alignment on the diagonals low to low + width.
+
+    anchored: s is 0.
+    """
     diagonals = np.arange(width + 1)
     padded = np.concatenate([np.full(max(0, -low), -1), text[max(0, low) : low + len(passage) + width].astype(np.int64)])
     padded = np.concatenate([padded, np.full(max(0, len(passage) + width - len(padded)), -1)])
-    cost = np.zeros(width + 1, np.int64)
+    cost = np.where(diagonals + low < 0, len(passage), diagonals + low) if anchored else np.zeros(width + 1, np.int64)
     for i, character in enumerate(passage):
         step = cost + (padded[i : i + width + 1] != character)
         step[:-1] = np.minimum(step[:-1], cost[1:] + 1)
@@ -133,7 +138,7 @@ def _verify(whole: str, codes: np.ndarray, passage: str, low: int, room: int) ->
     edits, end = aligned(letters, codes, low - room, 4 * room)
     if edits >= room:
         return None
-    _, back = aligned(letters[::-1], codes[:end][::-1], 0, room)
+    _, back = aligned(letters[::-1], codes[:end][::-1], -room, 2 * room, anchored=True)
     return end - back, end, edits
 
 

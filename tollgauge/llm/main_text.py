@@ -97,7 +97,7 @@ def weigh(pages: Iterator[str]) -> dict[str, float]:
     for html in pages:
         found = list(tokens(html))
         if any(token[2] for token in found):
-            for kind, text, within, _ in found:
+            for kind, text, within, _ in filter(lambda token: token[3], found):
                 (inside if within else outside)[kind] += len(text.split()) if text else kind[0] == "<"
     odds = {kind: log((inside[kind] + 0.5) / (outside[kind] + 0.5)) for kind in inside | outside}
     return {kind: min(value, -0.1) if kind[0] == "<" else value for kind, value in odds.items()}

@@ -16,16 +16,19 @@ from pyspark.sql import functions as F
 
 
 def cells(members: DataFrame, group: str, member: str, block: int) -> DataFrame:
-    """members of the groups with more than one, with the column cell, sorted by group and cell in each partition.
+    """members of the groups with more than one, with the columns block and cell, sorted by group and cell in each partition.
 
     group and member name the columns of the group's key and of the member's
-    identity; block is the size that blocks have on average.
+    identity; block is the size that blocks have on average.  A cell's upper
+    and lower 31 bits name its two blocks; the cell of a block with itself has
+    only that one.
     """
     counts = members.groupBy(group).agg(F.count("*").alias("_n")).where("_n > 1")
     blocks = F.ceil(F.col("_n") / block).cast("int")
-    own = F.pmod(F.xxhash64(member), blocks).cast("int")
-    pairs = F.transform(F.sequence(F.lit(0), blocks - 1), lambda i: F.least(i, own) * (1 << 31) + F.greatest(i, own))
-    dealt = members.join(counts, group).withColumn("cell", F.explode(pairs)).drop("_n")
+    own = F.col("block")
+    pairs = F.transform(F.sequence(F.lit(0), blocks - 1), lambda i: F.least(i, own) * F.lit(1 << 31) + F.greatest(i, own))
+    dealt = members.join(counts, group).withColumn("block", F.pmod(F.xxhash64(member), blocks).cast("int"))
+    dealt = dealt.withColumn("cell", F.explode(pairs)).drop("_n")
     return dealt.repartition(group, "cell").sortWithinPartitions(group, "cell")
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollgauge.llm import decontamination, language, main_text, quality, sharding, simhash, tokens, url_filters
+from tollgauge.llm import decontamination, language, main_text, quality, sharding, simhash, tokens, url_filters, vectors
 
 from tollgauge.llm.components import stored
 
@@ -90,3 +90,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     found = decontamination.leaks(F.col("text"), _table(spark, folder, "benchmark"))
     places = _table(spark, folder, "documents").select("doc_id", F.inline(found))
     return places.withColumnRenamed("passage", "item_id")
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's number of near copies at a cosine of 0.95 or more, and the smallest vec_id of its group."""
+    return vectors.near_duplicates(_table(spark, folder, "embeddings"), least=0.95)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollgauge.llm import decontamination, language, main_text, quality, sharding, simhash, tokens, url_filters, vectors
+from tollgauge.llm import decontamination, language, main_text, quality, repeats, sharding, simhash, tokens, url_filters, vectors
 
 from tollgauge.llm.components import stored
 
@@ -95,3 +95,12 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Every vector's number of near copies at a cosine of 0.95 or more, and the smallest vec_id of its group."""
     return vectors.near_duplicates(_table(spark, folder, "embeddings"), least=0.95)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each passage of 50 or more words that a document shares with another: doc_id, begin and end in words, and whether it is the copy to keep."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    places = F.expr("array(struct(key, begin, end, false as kept), struct(other as key, other_begin as begin, other_end as end, true as kept))")
+    found = repeats.shared_passages(documents, min_words=50).select(F.inline(places)).distinct()
+    keys = documents.select("doc_id", repeats.document_key("doc_id", "text").alias("key")).distinct()
+    return found.join(keys, "key").select("doc_id", "begin", "end", "kept")

@@ -1,8 +1,8 @@
-"""Connected components of a graph that is too large for one machine."""
+"""Connected components of a graph that is too large for one machine, and settings that long jobs share."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollgauge.sources.warehouse import checkpoint_dir
@@ -14,6 +14,11 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def small_batches(spark: SparkSession, size: str = "4m") -> None:
+    """From now on Python gets rows in batches of up to about size, so that long texts don't fill a worker's memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", size)
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node that links to another one; component is its smallest node.
 

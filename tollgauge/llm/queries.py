@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tollgauge.llm import decontamination, language, main_text, quality, repeats, sharding, simhash, tokens, url_filters, vectors
 
-from tollgauge.llm.components import stored
+from tollgauge.llm.components import small_batches, stored
 
 #: Web addresses to keep or leave out: host, path, verdict.
 URL_RULES = [
@@ -24,6 +24,7 @@ URL_RULES = [
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    small_batches(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 

@@ -106,13 +106,13 @@ def shared_passages(documents: DataFrame, id_column: str = "doc_id", text_column
     if head < 3:
         raise ValueError(f"passages need {WINDOW + 2} words or more")
 
-    @F.pandas_udf("array<struct<head: long, at: int>>")
-    def heads(texts: pd.Series) -> pd.Series:
-        found = (suffixes(text, head) for text in texts)
-        return pd.Series([[{"head": h, "at": a} for h, a in zip(hashes.view(np.int64).tolist(), at.tolist())] for at, hashes in found], dtype=object)
+    @F.pandas_udf("head array<long>, at array<int>")
+    def heads(texts: pd.Series) -> pd.DataFrame:
+        found = [suffixes(text, head) for text in texts]
+        return pd.DataFrame({"head": [hashes.view(np.int64) for _, hashes in found], "at": [at.astype(np.int32) for at, _ in found]})
 
     texts = documents.select(document_key(id_column, text_column).alias("key"), F.col(text_column).alias("text"))
-    marks = texts.select("key", F.inline(heads("text")))
+    marks = texts.select("key", heads("text").alias("marks")).select("key", F.inline(F.arrays_zip("marks.head", "marks.at")))
     firsts = marks.groupBy("head").agg(F.min(F.struct("key", "at")).alias("first"), F.max("key").alias("last")).where("first.key < last")
     alike = marks.join(firsts.select("head", "first"), "head").where("key <> first.key").select("key", "at", F.col("first.key").alias("other"), F.col("first.at").alias("other_at")).distinct()
 

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+WHOLE = r"(?s:.+)"  # takes all of a piece as one match
 PIECE = 1 << 16  # characters after which a long text is cut
 LONG_SPACE = 1 << 10  # characters of white space that are taken out as one match
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"  # what \s matches
@@ -36,10 +37,10 @@ def read_ranks(path: str) -> bytes:
 
 
 @lru_cache(maxsize=2)
-def _encodings(ranks: bytes) -> tuple[tiktoken.Encoding, tiktoken.Encoding]:
-    """One for text, and one that takes its whole input as a single match."""
+def encoding(ranks: bytes, pattern: str = PATTERN) -> tiktoken.Encoding:
+    """The encoding that cuts texts by pattern."""
     table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tuple(tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=table, special_tokens={}) for name, pattern in (("text", PATTERN), ("match", r"(?s:.+)")))
+    return tiktoken.Encoding("local", pat_str=pattern, mergeable_ranks=table, special_tokens={})
 
 
 def pieces(text: str) -> Iterator[tuple[str, bool]]:
@@ -64,14 +65,13 @@ def _cut(text: str) -> Iterator[str]:
 
 def encode(text: str, ranks: bytes) -> np.ndarray:
     """The token ids of a text, without special tokens."""
-    plain, match = _encodings(ranks)
-    ids = [(match if single else plain).encode_ordinary(piece) for piece, single in pieces(text)]
+    ids = [encoding(ranks, WHOLE if single else PATTERN).encode_ordinary(piece) for piece, single in pieces(text)]
     return np.concatenate([np.array(part, "<u4") for part in ids]) if ids else np.empty(0, "<u4")
 
 
 def decode(ids: np.ndarray, ranks: bytes) -> bytes:
     """The bytes that the ids stand for, also where they end within a character."""
-    return _encodings(ranks)[0].decode_bytes(ids.tolist())
+    return encoding(ranks, PATTERN).decode_bytes(ids.tolist())
 
 
 def encode_column(text: Column, ranks: bytes) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollgauge.llm.components import stored
@@ -22,12 +22,11 @@ OVERFULL = 2.0  # times the mean range
 FEW = 10_000  # records that one task sorts in no time
 
 
-def _range_of(splitters: np.ndarray):
-    @F.pandas_udf("int")
-    def find(places: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(splitters, places.to_numpy(np.int64), side="right").astype(np.int32))
-
-    return find("place")
+def _range_of(cuts: np.ndarray) -> Column:
+    """How many of the sorted cuts are no larger than the column place, by binary search."""
+    table = F.split(F.lit(",".join(map(str, cuts.tolist()))), ",").cast("array<long>")
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(len(cuts).bit_length()))]).cast("array<int>")
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(table, at + step - 1) <= F.col("place"), at + step).otherwise(at))
 
 
 def _drawn(records: DataFrame, target: float) -> np.ndarray:

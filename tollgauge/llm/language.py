@@ -95,8 +95,9 @@ def train(labelled: DataFrame, text_column: str = "text", language_column: str =
                 if counts is not None:
                     with_bucket += counts > 0
                     texts[language] = texts.get(language, 0) + 1
-        yield pd.DataFrame({"lang": None, "bucket": np.arange(BUCKETS), "n": with_bucket})
-        yield pd.DataFrame({"lang": list(texts), "bucket": -1, "n": list(texts.values())})
+        languages = pd.Series([None] * BUCKETS + list(texts), dtype=object)
+        buckets = np.r_[np.arange(BUCKETS), np.full(len(texts), -1)]
+        yield pd.DataFrame({"lang": languages, "bucket": buckets, "n": np.r_[with_bucket, np.array(list(texts.values()), np.int64)]})
 
     totals = rows.mapInPandas(count, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
     texts = totals[totals["bucket"] < 0].set_index("lang")["n"]
@@ -136,7 +137,7 @@ def predict(text: Column, model: LanguageModel) -> Column:
             cosines = vectors @ model.centroids.T if model.languages else np.zeros((len(vectors), 1))
             score = np.where(has, np.clip(cosines.max(axis=1), 0, 1), 0.0).astype(float)
             names = np.array([*model.languages, UNKNOWN], object)[np.where(has, cosines.argmax(axis=1), len(model.languages))]
-            parts.append(pd.DataFrame({"language": names, "score": score, "rejected": ~has | (score < model.least)}))
+            parts.append(pd.DataFrame({"language": pd.Series(names, dtype=object), "score": score, "rejected": ~has | (score < model.least)}))
         return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame({"language": [], "score": [], "rejected": []})
 
     return predicted(text)

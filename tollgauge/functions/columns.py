@@ -49,10 +49,9 @@ SILVER_KEY = [
 # Vehicle-type spellings that mean a passenger car.
 PASSENGER_SYNONYMS = {"VEÍCULO PEQUENO": "PASSEIO", "VEICULO PEQUENO": "PASSEIO"}
 
-# ';' that is not inside a double-quoted section of the line.  The
-# quantifiers are possessive so that the look-ahead scans the rest of the
-# line once, without backtracking.
-_SEP_OUTSIDE_QUOTES = ';(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
+# A field with the ';' before it.  Only a quote that opens the field protects
+# a ';' in it, and only if another one closes the field.
+_FIELD = ';("(?:[^"]|"")*+"(?=;|$)|[^;]*)'
 
 
 def _fold_udf():
@@ -80,11 +79,17 @@ def strip_edges(c: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """Split a line on ';' outside double quotes; keeps empty trailing fields.
+    """Split a line on ';' outside fields in double quotes; keeps empty trailing fields.
 
     Lines without a double quote, nearly all of them, take a plain split.
     """
-    return F.when(line.contains('"'), F.split(line, _SEP_OUTSIDE_QUOTES, -1)).otherwise(F.split(line, ";", -1))
+    quoted = F.regexp_extract_all(F.concat(F.lit(";"), line), F.lit(_FIELD), 1)
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ";", -1))
+
+
+def first_field(line: Column) -> Column:
+    """The first field as it stands in the line."""
+    return F.when(line.startswith('"'), F.get(split_fields(line), 0)).otherwise(F.substring_index(line, ";", 1))
 
 
 def field_count(line: Column) -> Column:
@@ -212,9 +217,10 @@ def days_in_month(month: Column) -> Column:
 
 
 def wear_factor(axles: Column) -> Column:
-    """Axle category to the fourth power, 0 read as 1."""
+    """Axle category to the fourth power, 0 read as 1; null where that is more than a long holds."""
     a = F.when(axles == 0, F.lit(1)).otherwise(axles).cast("long")
-    return a * a * a * a
+    square = F.try_multiply(a, a)
+    return F.try_multiply(square, square)
 
 
 def date_key(month: Column) -> Column:

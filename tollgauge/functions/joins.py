@@ -3,33 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest side, in rows, that is broadcast to every task.  Dimensions, the
-# file manifest and other per-value tables hold far fewer rows; a side above
-# the bound is joined by shuffle (or by an adaptive broadcast, which Spark
-# decides from measured sizes at run time).
-BROADCAST_ROWS = 100_000
 
+def per_year(df: DataFrame) -> DataFrame:
+    """df, which has one row per year, resolved once into memory.
 
-def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Broadcast-hint df when its row count is checked to be at most max_rows.
-
-    The check reads at most max_rows + 1 rows; above the bound the plain
-    DataFrame is returned and the join shuffles.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
-def local_copy(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """df resolved once into a small in-memory table, if it has at most max_rows rows.
-
-    For per-run metadata (one row per year or per file) that several branches
-    of a plan read: resolving it once spares each branch from recomputing it,
-    and the rows it holds are known to be few.  Above the bound df is
-    returned unchanged.
+    The file selection covers the years 2016 to 2099, so such a table has at
+    most 84 rows however much traffic there is.  Resolving it once spares every
+    plan that reads it from selecting and checking the files again, and it can
+    be broadcast.
     """
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        return df
-    return df.sparkSession.createDataFrame(rows, df.schema)
+    return df.sparkSession.createDataFrame(df.collect(), df.schema)

@@ -16,13 +16,10 @@ from tollgauge.sources.warehouse import default_root, read_back, write_table
 
 # Starting centres of the three criticality clusters on the normalised index.
 CLUSTER_START = (0.0, 0.5, 1.0)
-# Safety bound on k-means rounds; one-dimensional k-means settles in a few.
-CLUSTER_MAX_ROUNDS = 1000
 
 ANOMALY_THRESHOLD = 5.0
 QUANTILE_ACCURACY = 10_000
 FORECAST_MONTHS = 3
-FORECAST_HISTORY = 24
 
 
 def monthly_plaza_volume(traffic: DataFrame) -> DataFrame:
@@ -87,7 +84,7 @@ def criticality_clusters(normalized: DataFrame, start: tuple[float, ...] = CLUST
     # whatever the order of the partial sums, and "no plaza moved" is
     # detected as centres that stay exactly the same.
     exact = F.col("indice_normalizado").cast("decimal(38,18)")
-    for _ in range(CLUSTER_MAX_ROUNDS):
+    while True:
         means = {
             r["_k"]: float(r["m"])
             for r in _assign(points, centres).groupBy("_k").agg(F.avg(exact).alias("m")).collect()
@@ -131,11 +128,11 @@ def monthly_volume_anomalies(traffic: DataFrame, threshold: float = ANOMALY_THRE
     )
 
 
-def vmd_forecast(traffic: DataFrame, months: int = FORECAST_MONTHS, history: int = FORECAST_HISTORY) -> DataFrame:
+def vmd_forecast(traffic: DataFrame, months: int = FORECAST_MONTHS) -> DataFrame:
     """Next months' average daily volume per plaza from a linear trend.
 
-    For each plaza the monthly VMD of its last `history` months is fitted by
-    least squares against the month number (Spark's regr_slope and
+    For each plaza the monthly VMD of all its months is fitted by least squares
+    against the month number (Spark's regr_slope and
     regr_intercept), and the line is extended `months` months past the last
     observed month.  A plaza with one month repeats that month's VMD.
     """
@@ -145,9 +142,7 @@ def vmd_forecast(traffic: DataFrame, months: int = FORECAST_MONTHS, history: int
     m = F.to_date("id_tempo")
     t = (F.year(m) * 12 + F.month(m) - 1).alias("t")
     series = monthly.select("id_praca", t, ratio(F.col("v"), F.col("d")).alias("vmd"))
-    latest = Window.partitionBy("id_praca").orderBy(F.col("t").desc())
-    recent = series.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") <= history)
-    fit = recent.groupBy("id_praca").agg(
+    fit = series.groupBy("id_praca").agg(
         F.coalesce(F.regr_slope("vmd", "t"), F.lit(0.0)).alias("a"),
         F.regr_intercept("vmd", "t").alias("b"),
         F.avg("vmd").alias("mean"),

@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollgauge.functions.columns import RAW_FIELDS, row_fingerprint
-from tollgauge.functions.joins import small_side
-from tollgauge.sources.landing import drop_header_rows, parse_lines
+from tollgauge.sources.landing import parse_lines, without_headers
 
 LINEAGE = ["arquivo_origem", "arquivo_original"]
 BRONZE_COLUMNS = RAW_FIELDS + LINEAGE + ["linha_hash"]
@@ -36,7 +35,7 @@ def header_free_rows(lines: DataFrame, accepted: DataFrame) -> DataFrame:
     accepted has one row per loadable file (ano, file_name, arquivo_original).
     Columns: the eight raw fields, arquivo_origem, arquivo_original, ano, line_no.
     """
-    return drop_header_rows(parse_lines(lines, accepted))
+    return parse_lines(without_headers(lines), accepted)
 
 
 def deduplicate(rows: DataFrame, accepted: DataFrame) -> DataFrame:
@@ -47,7 +46,7 @@ def deduplicate(rows: DataFrame, accepted: DataFrame) -> DataFrame:
     aggregate combines map-side, and the file names come from a broadcast
     join with the accepted files (one row per year).
     """
-    files = small_side(
+    files = F.broadcast(
         accepted.select(
             F.col("ano").alias("_ano"), F.col("file_name").alias("arquivo_origem"), "arquivo_original"
         )
@@ -120,6 +119,6 @@ def merge_new_rows(existing: DataFrame, new_rows: DataFrame, accepted: DataFrame
     tuples it shares with the stored rows, and the result equals a full load
     of all files.  Only the new files' lines are parsed.
     """
-    years = small_side(accepted.select(F.col("file_name").alias("arquivo_origem"), "ano"))
+    years = F.broadcast(accepted.select(F.col("file_name").alias("arquivo_origem"), "ano"))
     stored = existing.join(years, "arquivo_origem").select(*RAW_FIELDS, "ano")
     return deduplicate(stored.unionByName(new_rows.select(*RAW_FIELDS, "ano")), accepted)

@@ -226,14 +226,16 @@ def plaza_pressure(star: DataFrame, within: list[str] | None = None) -> DataFram
     is 0; indice_normalizado is the index over the largest index of the group.
     """
     within = within or []
-    group = Window.partitionBy(*within)
-    agg = star.groupBy(*within, "id_praca").agg(volume().alias(_V), wear().alias("_w"))
     v = F.col(_V).cast("double")
-    index = F.when(F.col(_V) != 0, F.try_divide(F.col("_w").cast("double") * v, F.sum(v).over(group)))
-    with_index = agg.withColumn("indice_gargalo", index)
-    return with_index.withColumn(
-        "indice_normalizado", F.try_divide(F.col("indice_gargalo"), F.max("indice_gargalo").over(group))
-    )
+    agg = star.groupBy(*within, "id_praca").agg(volume().alias(_V), wear().alias("_w"))
+    # The largest index is that of the largest V * Wr, since V_all is the same
+    # for all plazas of a group: one aggregate gives both, with no plaza moved.
+    force = F.when(F.col(_V) != 0, F.col("_w").cast("double") * v)
+    groups = agg.groupBy(*within).agg(F.sum(v).alias("_all"), F.max(force).alias("_most"))
+    joined = agg.join(groups, within) if within else agg.join(F.broadcast(groups))
+    with_index = joined.withColumn("indice_gargalo", F.try_divide(force, F.col("_all")))
+    largest = F.try_divide(F.col("_most"), F.col("_all"))
+    return with_index.withColumn("indice_normalizado", F.try_divide(F.col("indice_gargalo"), largest)).drop("_all", "_most")
 
 
 def bottleneck_index(gold, selection=None) -> DataFrame:
@@ -308,8 +310,8 @@ def commercial_insight(gold, selection=None) -> DataFrame:
     commercial = F.col("tipo_de_veiculo") == COMMERCIAL
     w = F.col(_V) * F.col("fator_desgaste")
     agg = traffic_star(gold, selection).agg(
-        ratio(F.sum(F.when(commercial, F.col(_V))), F.sum(_V)).alias("pct_volume"),
-        ratio(F.sum(F.when(commercial, w)), F.sum(w)).alias("pct_desgaste"),
+        ratio(F.sum(F.when(commercial, F.col(_V)).otherwise(0)), F.sum(_V)).alias("pct_volume"),
+        ratio(F.sum(F.when(commercial, w).otherwise(0)), F.sum(w)).alias("pct_desgaste"),
     )
 
     def percent(c: str) -> Column:

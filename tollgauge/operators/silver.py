@@ -24,7 +24,6 @@ from tollgauge.functions.columns import (
     standardize_label,
     strip_edges,
 )
-from tollgauge.functions.joins import small_side
 
 SILVER_COLUMNS = SILVER_KEY + ["volume_total"]
 
@@ -87,10 +86,10 @@ def silver(bronze: DataFrame, keep_unknown_axles: bool = False) -> DataFrame:
     return consolidate(with_valid_keys(standardize(bronze, keep_unknown_axles)))
 
 
-def conflict_groups(bronze: DataFrame) -> DataFrame:
+def conflict_groups(bronze: DataFrame, keep_unknown_axles: bool = False) -> DataFrame:
     """Keys whose rows carry more than one distinct non-null volume."""
     return (
-        with_valid_keys(standardize(bronze))
+        with_valid_keys(standardize(bronze, keep_unknown_axles))
         .groupBy(*SILVER_KEY)
         .agg(
             F.count_distinct("volume_total").alias("qtd_valores"),
@@ -133,7 +132,7 @@ def late_restatements(bronze: DataFrame, manifest: DataFrame) -> DataFrame:
     earlier files, and a late row is a revision when that range holds a value
     other than its own.
     """
-    years = small_side(manifest.select("arquivo_origem", F.col("ano").alias("ano_arquivo")))
+    years = F.broadcast(manifest.select("arquivo_origem", F.col("ano").alias("ano_arquivo")))
     std = (
         standardize(bronze, keep=["arquivo_origem"])
         .where(F.col("mes_ano").isNotNull())

@@ -9,19 +9,22 @@ at most the stage it was running.
 
 from __future__ import annotations
 
+import json
+import uuid
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollgauge.functions.joins import local_copy, small_side
+from tollgauge.functions.joins import per_year
 from tollgauge.operators import bronze as bronze_ops
 from tollgauge.operators import gold as gold_ops
 from tollgauge.operators import quality
 from tollgauge.operators import silver as silver_ops
 from tollgauge.sources.catalog import file_manifest, resource_log
 from tollgauge.sources.landing import accepted_files, file_quarantine, read_table
-from tollgauge.sources.warehouse import checkpoint_dir, read_back, table_exists, write_report, write_table
+from tollgauge.sources.warehouse import checkpoint_dir, default_root, read_back, table_exists, write_report, write_table
 
 DUPLICATE_REPORT_ROWS = 1000
 
@@ -51,11 +54,11 @@ class TrafficSources:
 
     @cached_property
     def _manifest(self) -> DataFrame:
-        return local_copy(file_manifest(self.catalog))
+        return per_year(file_manifest(self.catalog))
 
     @cached_property
     def _accepted(self) -> DataFrame:
-        return local_copy(accepted_files(self._manifest, self.landed, self.lines))
+        return per_year(accepted_files(self._manifest, self.landed, self.lines))
 
     def manifest(self) -> DataFrame:
         """The chosen file of each year."""
@@ -67,7 +70,7 @@ class TrafficSources:
 
     def accepted_lines(self) -> DataFrame:
         """Raw lines of the accepted files, blank ones included."""
-        return self.lines.join(small_side(self.accepted().select("file_name")), "file_name", "left_semi")
+        return self.lines.join(F.broadcast(self.accepted().select("file_name")), "file_name", "left_semi")
 
     def header_free(self) -> DataFrame:
         return bronze_ops.header_free_rows(self.lines, self.accepted())
@@ -104,7 +107,7 @@ def silver_layer(
     The stored table is checked for a unique seven-column key before it is
     returned; a duplicate raises instead of flowing into Gold.
     """
-    write_table(silver_ops.conflict_groups(bronze), root, f"{name}_conflitos")
+    write_table(silver_ops.conflict_groups(bronze, keep_unknown_axles), root, f"{name}_conflitos")
     write_table(silver_ops.silver(bronze, keep_unknown_axles), root, name)
     stored = read_back(spark, root, name)
     check = silver_ops.key_check(stored).first()
@@ -113,24 +116,17 @@ def silver_layer(
     return stored
 
 
-def gold_layer(spark: SparkSession, silver: DataFrame, root: str, skip_existing: bool = False) -> DataFrame:
+def gold_layer(spark: SparkSession, silver: DataFrame, root: str) -> DataFrame:
     """Write the two facts, then the six dimensions derived from the stored facts.
 
-    Returns one row per table with its row count, counted on the stored
-    tables.  With skip_existing a table already stored completely under root
-    is kept, which lets a stopped run resume.
+    Returns one row per table with its row count, counted on the stored tables.
     """
-
-    def write(df: DataFrame, name: str) -> None:
-        if not (skip_existing and table_exists(spark, root, name)):
-            write_table(df, root, name)
-
-    write(gold_ops.traffic_fact(silver), "fato_trafego")
-    write(gold_ops.operational_fact(silver), "fato_operacional")
+    write_table(gold_ops.traffic_fact(silver), root, "fato_trafego")
+    write_table(gold_ops.operational_fact(silver), root, "fato_operacional")
     traffic = read_back(spark, root, "fato_trafego")
     operational = read_back(spark, root, "fato_operacional")
     for name, dim in gold_ops.dimensions(traffic, operational).items():
-        write(dim, name)
+        write_table(dim, root, name)
     return table_counts(spark, root, gold_ops.GOLD_TABLES)
 
 
@@ -151,23 +147,53 @@ def table_counts(spark: SparkSession, root: str, names: list[str], layer: str |
     return out
 
 
+def _layer_run(spark: SparkSession, root: str, layer: str, source: str, build: Callable[[], object]) -> str:
+    """Build a layer unless it was built from this source to the end; returns the id of the run that built it.
+
+    The record of a run is cleared before the layer is written and stored after
+    everything that belongs to it, so a run that stopped part-way leaves none.
+    """
+    name = f"runs/{layer}"
+    if table_exists(spark, root, name):
+        last = read_back(spark, root, name).first()
+        if last["source"] == source:
+            return last["run"]
+    run = uuid.uuid4().hex
+
+    def record(state: str) -> None:
+        write_table(spark.createDataFrame([(state, run)], "source string, run string"), root, name)
+
+    record("unfinished")
+    build()
+    record(source)
+    return run
+
+
+def landed_state(src: TrafficSources) -> str:
+    """What Bronze is loaded from: the chosen files with their verdicts' outcome and when they landed."""
+    landed = {row["file_name"]: str(row["landed_at"]) for row in src.landed.join(F.broadcast(src.manifest()), F.col("file_name") == F.col("arquivo_origem"), "left_semi").collect()}
+    accepted = {row["file_name"] for row in src.accepted().collect()}
+    chosen = sorted(row["arquivo_origem"] for row in src.manifest().collect())
+    return json.dumps([[name, landed.get(name), name in accepted] for name in chosen])
+
+
 def full_refresh(spark: SparkSession, src: TrafficSources, root: str) -> DataFrame:
     """Catalog selection, Bronze, Silver and Gold in order, each read back from storage.
 
-    Restart-safe: a layer whose table is already stored completely under root
-    is not rebuilt, so calling this again with the same root after a stop
-    finishes the remaining layers and gives the tables of an uninterrupted
-    run.  Also writes stage_audit.
+    Can be called again with the same root.  A layer is kept only if its last
+    run ended and its input is the same: for Bronze the chosen files and when
+    they landed, for the others the run of the layer before.  After a stop or
+    with new files the tables are therefore those of a run from the beginning.
+    Also writes stage_audit.
     """
-    if not table_exists(spark, root, "bronze"):
-        bronze_layer(spark, src, root)
-    bronze = read_back(spark, root, "bronze")
-    if not table_exists(spark, root, "silver"):
-        silver_layer(spark, bronze, root)
-    silver = read_back(spark, root, "silver")
-    gold_layer(spark, silver, root, skip_existing=True)
-    if not table_exists(spark, root, "stage_audit"):
-        write_table(quality.stage_audit(src.accepted_lines(), src.header_free(), bronze), root, "stage_audit")
+
+    def bronze() -> None:
+        stored = bronze_layer(spark, src, root)
+        write_table(quality.stage_audit(src.accepted_lines(), src.header_free(), stored), root, "stage_audit")
+
+    run = _layer_run(spark, root, "bronze", landed_state(src), bronze)
+    run = _layer_run(spark, root, "silver", run, lambda: silver_layer(spark, read_back(spark, root, "bronze"), root))
+    _layer_run(spark, root, "gold", run, lambda: gold_layer(spark, read_back(spark, root, "silver"), root))
     return (
         table_counts(spark, root, ["bronze"], "bronze")
         .unionByName(table_counts(spark, root, ["silver"], "silver"))
@@ -175,14 +201,17 @@ def full_refresh(spark: SparkSession, src: TrafficSources, root: str) -> DataFra
     )
 
 
-def gold_from_sources(src: TrafficSources, keep_unknown_axles: bool = False) -> dict[str, DataFrame]:
-    """The eight Gold tables as one lazy plan from the raw inputs (nothing written).
+def gold_from_sources(spark: SparkSession, src: TrafficSources, keep_unknown_axles: bool = False) -> dict[str, DataFrame]:
+    """The eight Gold tables as lazy plans over a Silver table that is written for them.
 
-    Used by reports that need Gold once; a pipeline that serves many reports
-    writes the layers with full_refresh and reads them back instead.
+    Reports join facts and dimensions, which all come from Silver: with that
+    stored, the raw lines are read and parsed once however many of them a
+    report uses.  A pipeline that serves many reports writes all layers with
+    full_refresh and reads them back instead.
     """
-    bronze = src.bronze()
-    return gold_ops.gold_tables(silver_ops.silver(bronze, keep_unknown_axles))
+    root = default_root(spark, "silver")
+    write_table(silver_ops.silver(src.bronze(), keep_unknown_axles), root, "silver")
+    return gold_ops.gold_tables(read_back(spark, root, "silver"))
 
 
 def bronze_append(spark: SparkSession, src: TrafficSources, root: str, name: str = "bronze") -> DataFrame:
@@ -200,8 +229,7 @@ def bronze_append(spark: SparkSession, src: TrafficSources, root: str, name: str
         write_table(src.bronze(), root, name)
         return read_back(spark, root, name)
     stored = read_back(spark, root, name)
-    pending = src.accepted().join(small_side(bronze_ops.loaded_files(stored)), "file_name", "left_anti")
-    pending = local_copy(pending)
+    pending = per_year(src.accepted().join(bronze_ops.loaded_files(stored), "file_name", "left_anti"))
     if pending.isEmpty():
         return stored
     checkpoint_dir(spark)

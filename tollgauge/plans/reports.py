@@ -11,6 +11,7 @@ sub-folder per run.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tollgauge.operators import analytics
 from tollgauge.operators import bronze as bronze_ops
@@ -22,7 +23,7 @@ from tollgauge.plans import layers
 from tollgauge.plans.layers import TrafficSources
 from tollgauge.sources import catalog as cat
 from tollgauge.sources import landing
-from tollgauge.sources.warehouse import default_root, read_back, write_table
+from tollgauge.sources.warehouse import default_root, read_back, write_report, write_table
 
 # Selection of the single operator-year report.
 SELECTED_OPERATOR = "ROTA QUARTZO"
@@ -42,7 +43,14 @@ def _silver(spark, root, keep_unknown_axles=False) -> DataFrame:
 
 
 def _gold(spark, root) -> dict[str, DataFrame]:
-    return layers.gold_from_sources(_src(spark, root))
+    return layers.gold_from_sources(spark, _src(spark, root))
+
+
+def _written(spark: SparkSession, table: DataFrame, name: str) -> DataFrame:
+    """The table as stored in a new folder."""
+    out = default_root(spark, name)
+    write_table(table, out, name)
+    return read_back(spark, out, name)
 
 
 # --- catalog and landing --------------------------------------------------
@@ -53,7 +61,10 @@ def catalog_resources(spark, root):
 
 
 def resource_log(spark, root):
-    return cat.resource_log(landing.read_table(spark, root, "portal_catalog"))
+    """The log of all resources, also written as comma-separated text."""
+    log = cat.resource_log(landing.read_table(spark, root, "portal_catalog"))
+    write_report(log, default_root(spark, "resource_log"), "resource_log")
+    return log
 
 
 def csv_candidates_by_year(spark, root):
@@ -119,22 +130,22 @@ def criticality_report_run(spark, root):
     layers.full_refresh(spark, _src(spark, root), out)
     table = M.criticality_table(layers.read_gold(spark, out))
     write_table(table, out, "criticality_table")
-    return read_back(spark, out, "criticality_table").orderBy("ordem_gargalo", "rank_indice", "id_praca")
+    return read_back(spark, out, "criticality_table").orderBy(F.col("ordem_gargalo").asc_nulls_last(), "rank_indice", "id_praca")
 
 
 # --- star tables ----------------------------------------------------------
 
 
 def fato_trafego(spark, root):
-    return _gold(spark, root)["fato_trafego"]
+    return _written(spark, _gold(spark, root)["fato_trafego"], "fato_trafego")
 
 
 def fato_operacional(spark, root):
-    return _gold(spark, root)["fato_operacional"]
+    return _written(spark, _gold(spark, root)["fato_operacional"], "fato_operacional")
 
 
 def dim_tempo(spark, root):
-    return _gold(spark, root)["dim_tempo"]
+    return _written(spark, _gold(spark, root)["dim_tempo"], "dim_tempo")
 
 
 def dim_praca(spark, root):
@@ -154,7 +165,7 @@ def dim_sentido(spark, root):
 
 
 def dim_veiculo(spark, root):
-    return _gold(spark, root)["dim_veiculo"]
+    return _written(spark, _gold(spark, root)["dim_veiculo"], "dim_veiculo")
 
 
 def plaza_share_of_month(spark, root):
@@ -342,11 +353,18 @@ def vmd_forecast(spark, root):
 
 
 def bronze_null_profile(spark, root):
-    return quality.null_profile(_bronze(spark, root))
+    """Nulls of each Bronze column, also written as comma-separated text."""
+    profile = quality.null_profile(_bronze(spark, root))
+    write_report(profile, default_root(spark, "null_profile"), "bronze_null_profile")
+    return profile
 
 
 def bronze_duplicate_rows(spark, root):
-    return bronze_ops.duplicate_rows(_src(spark, root).header_free())
+    """Second and later copies of raw rows; the first 1,000 are also written as comma-separated text."""
+    copies = _written(spark, bronze_ops.duplicate_rows(_src(spark, root).header_free()), "duplicate_rows")
+    first = quality.first_rows(copies, ["arquivo_origem", "line_no"], layers.DUPLICATE_REPORT_ROWS)
+    write_report(first, default_root(spark, "duplicate_rows"), "bronze_duplicate_rows")
+    return copies
 
 
 def mixed_type_profile(spark, root):

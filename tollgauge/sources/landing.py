@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollgauge.functions.columns import RAW_FIELDS, field_count, raw_field, split_fields
-from tollgauge.functions.joins import small_side
+from tollgauge.functions.columns import RAW_FIELDS, field_count, first_field, raw_field, split_fields
 
 HEADER_TOKEN = "concessionaria"
 MIN_FIELDS = len(RAW_FIELDS)
@@ -34,7 +33,7 @@ def file_verdicts(manifest: DataFrame, landed: DataFrame, lines: DataFrame) -> D
     line has fewer than eight fields); null for an accepted file.
     """
     m = manifest.select("ano", "pos", "nome_original", "arquivo_origem")
-    wanted = small_side(m.select(F.col("arquivo_origem").alias("file_name")))
+    wanted = F.broadcast(m.select(F.col("arquivo_origem").alias("file_name")))
     firsts = first_lines(lines.join(wanted, "file_name", "left_semi"))
     present = landed.select(F.col("file_name").alias("arquivo_origem"), F.lit(True).alias("landed"))
     v = (
@@ -79,14 +78,13 @@ def parse_lines(lines: DataFrame, accepted: DataFrame) -> DataFrame:
     """Non-blank lines of accepted files split into the eight raw fields.
 
     Keeps ano, file_name, arquivo_original and line_no for lineage.  The
-    accepted-file table has one row per year, so it is broadcast after a size
-    check; the traffic lines are never shuffled here.
+    accepted-file table has one row per year, so it is broadcast; the traffic lines are never shuffled here.
     """
     # The split is projected once and the fields are read from the array in
     # a second projection, so the split regex runs once per line.
     split = (
         lines.where(F.col("line") != "")
-        .join(small_side(accepted), "file_name")
+        .join(F.broadcast(accepted), "file_name")
         .select("file_name", "arquivo_original", "ano", "line_no", split_fields(F.col("line")).alias("_parts"))
     )
     parts = F.col("_parts")
@@ -99,10 +97,13 @@ def parse_lines(lines: DataFrame, accepted: DataFrame) -> DataFrame:
     )
 
 
-def drop_header_rows(rows: DataFrame, token: str = HEADER_TOKEN) -> DataFrame:
-    """Drop rows whose lower-cased operator field contains token; nulls kept."""
-    c = F.col("concessionaria")
-    return rows.where(c.isNull() | ~F.lower(c).contains(token))
+def without_headers(lines: DataFrame, token: str = HEADER_TOKEN) -> DataFrame:
+    """Lines whose first field, in lower case, doesn't contain token.
+
+    The field is taken straight from the line, so that the filter runs where
+    the lines are read and doesn't split them.
+    """
+    return lines.where(~F.coalesce(F.lower(first_field(F.col("line"))).contains(token), F.lit(False)))
 
 
 def landed_file_profile(landed: DataFrame, lines: DataFrame) -> DataFrame:

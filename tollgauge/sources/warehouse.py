@@ -13,7 +13,6 @@ import os
 import tempfile
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -61,9 +60,6 @@ def read_back(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def table_exists(spark: SparkSession, root: str, name: str) -> bool:
-    """True when a readable Parquet table is stored under root/name."""
-    try:
-        spark.read.parquet(table_path(root, name)).schema
-    except AnalysisException:
-        return False
-    return True
+    """True when a table is stored under root/name and its write came to an end."""
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table_path(root, name)}/_SUCCESS")
+    return done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done)

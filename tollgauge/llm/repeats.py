@@ -114,7 +114,9 @@ def shared_passages(documents: DataFrame, id_column: str = "doc_id", text_column
     texts = documents.select(document_key(id_column, text_column).alias("key"), F.col(text_column).alias("text"))
     marks = texts.select("key", heads("text").alias("marks")).select("key", F.inline(F.arrays_zip("marks.head", "marks.at")))
     firsts = marks.groupBy("head").agg(F.min(F.struct("key", "at")).alias("first"), F.max("key").alias("last")).where("first.key < last")
-    alike = marks.join(firsts.select("head", "first"), "head").where("key <> first.key").select("key", "at", F.col("first.key").alias("other"), F.col("first.at").alias("other_at")).distinct()
+    # stored, so that the join deals its rows anew and can split those of a passage that very many documents share
+    firsts = stored(firsts.select("head", "first"))
+    alike = marks.join(firsts, "head").where("key <> first.key").select("key", "at", F.col("first.key").alias("other"), F.col("first.at").alias("other_at")).distinct()
 
     along = Window.partitionBy("key", "other", F.col("other_at") - F.col("at")).orderBy("at")
     gap = F.coalesce(F.col("at") - F.lag("at").over(along) > head, F.lit(True)).cast("int")

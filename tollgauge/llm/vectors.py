@@ -151,6 +151,7 @@ def near_duplicates(table: DataFrame, id_column: str = "vec_id", vector_column:
     groups = groups.withColumn("component", F.coalesce("component", "node"))
     smallest = groups.groupBy("component").agg(F.min("first").alias("smallest"))
     known = groups.join(smallest, "component").select("node", "smallest", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    known = stored(known)  # so that the join deals both sides anew and can split the rows of a very common vector
     result = rows.select("id", "node").join(known, "node", "left")
     component = F.coalesce("smallest", "id")
     return result.select(F.col("id").alias(id_column), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), F.coalesce(F.col("id") == component, F.lit(False)).alias("kept"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tollgauge.functions.columns import (
     LABEL_FIELDS,
+    SILVER_KEY,
     date_key,
     days_in_month,
     month_name_pt,
@@ -52,6 +53,16 @@ GOLD_TABLES = [
 ]
 
 
+# What tells whether a month's Silver rows have changed.
+MONTH_STATE = ["mes_ano", "linhas", "soma"]
+
+
+def month_states(silver: DataFrame) -> DataFrame:
+    """Per month the number of Silver rows and a sum of their hashes, which don't depend on the rows' order."""
+    row = F.xxhash64(*SILVER_KEY, "volume_total").cast("decimal(20,0)")
+    return silver.groupBy("mes_ano").agg(F.count("*").alias("linhas"), F.sum(row).alias("soma"))
+
+
 def fill_labels(silver: DataFrame, label: str = NOT_INFORMED) -> DataFrame:
     """Null labels replaced by NAO_INF."""
     return silver.na.fill(label, subset=LABEL_FIELDS)

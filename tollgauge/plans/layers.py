@@ -17,14 +17,15 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tollgauge.functions.columns import date_key
 from tollgauge.functions.joins import per_year
 from tollgauge.operators import bronze as bronze_ops
 from tollgauge.operators import gold as gold_ops
 from tollgauge.operators import quality
 from tollgauge.operators import silver as silver_ops
 from tollgauge.sources.catalog import file_manifest, resource_log
-from tollgauge.sources.landing import accepted_files, file_quarantine, read_table
-from tollgauge.sources.warehouse import checkpoint_dir, default_root, read_back, table_exists, write_report, write_table
+from tollgauge.sources.landing import accepted_files, file_quarantine, read_landed_folder, read_table
+from tollgauge.sources.warehouse import default_root, read_back, table_exists, table_path, write_report, write_table
 
 DUPLICATE_REPORT_ROWS = 1000
 
@@ -52,6 +53,11 @@ class TrafficSources:
             read_table(spark, root, "traffic_lines"),
         )
 
+    @classmethod
+    def from_landing_folder(cls, catalog: DataFrame, folder: str) -> TrafficSources:
+        """The landed files themselves as the source, instead of tables about them."""
+        return cls(catalog, *read_landed_folder(catalog.sparkSession, folder))
+
     @cached_property
     def _manifest(self) -> DataFrame:
         return per_year(file_manifest(self.catalog))
@@ -221,21 +227,23 @@ def bronze_append(spark: SparkSession, src: TrafficSources, root: str, name: str
     are the accepted ones whose name is not among Bronze's arquivo_origem;
     only their lines are parsed, and their rows are merged into the stored
     table.  With nothing pending the stored table is returned untouched, so
-    a rerun after a stop reloads nothing.  The merged rows are checkpointed
-    before the table is replaced, because the merge reads the table it
-    overwrites.
+    a rerun after a stop reloads nothing.
+
+    A stored file that is no longer accepted, as when a year's plain file is
+    replaced by a consolidated one, also means a full load: its rows go, but
+    Bronze doesn't tell which of them stand in other files too.
     """
-    if not table_exists(spark, root, name):
-        write_table(src.bronze(), root, name)
-        return read_back(spark, root, name)
-    stored = read_back(spark, root, name)
-    pending = per_year(src.accepted().join(bronze_ops.loaded_files(stored), "file_name", "left_anti"))
-    if pending.isEmpty():
-        return stored
-    checkpoint_dir(spark)
-    new_rows = bronze_ops.header_free_rows(src.lines, pending)
-    merged = bronze_ops.merge_new_rows(stored, new_rows, src.accepted()).checkpoint()
-    write_table(merged, root, name)
+    if table_exists(spark, root, name):
+        stored = read_back(spark, root, name)
+        loaded = bronze_ops.loaded_files(stored)
+        if loaded.join(F.broadcast(src.accepted()), "file_name", "left_anti").isEmpty():
+            pending = per_year(src.accepted().join(loaded, "file_name", "left_anti"))
+            if pending.isEmpty():
+                return stored
+            new_rows = bronze_ops.header_free_rows(src.lines, pending)
+            write_table(bronze_ops.merge_new_rows(stored, new_rows, src.accepted()), root, name)
+            return read_back(spark, root, name)
+    write_table(src.bronze(), root, name)
     return read_back(spark, root, name)
 
 
@@ -244,18 +252,48 @@ def silver_upsert_layer(
 ) -> DataFrame:
     """Merge new Bronze rows into the stored Silver under root and replace it.
 
-    Without a stored Silver the new rows form it.  The merged table is
-    checkpointed before it replaces the stored one it was read from, and its
-    seven-column key is checked afterwards.
+    Without a stored Silver the new rows form it.  The merged table's
+    seven-column key is checked.
     """
     if not table_exists(spark, root, name):
         return silver_layer(spark, new_bronze, root, keep_unknown_axles, name)
-    checkpoint_dir(spark)
     stored = read_back(spark, root, name)
-    merged = silver_ops.upsert(stored, new_bronze, keep_unknown_axles).checkpoint()
-    write_table(merged, root, name)
+    write_table(silver_ops.upsert(stored, new_bronze, keep_unknown_axles), root, name)
     result = read_back(spark, root, name)
     check = silver_ops.key_check(result).first()
     if check["duplicados"]:
         raise ValueError(f"{name}: {check['duplicados']} rows repeat a seven-column key")
     return result
+
+
+def refresh_gold_months(spark: SparkSession, silver: DataFrame, root: str) -> dict[str, DataFrame]:
+    """Bring Gold up to date with Silver by computing only the months that changed; returns all eight tables.
+
+    gold_months records for each month what its Silver rows were and which run
+    computed its facts.  A run adds the facts of new and changed months beside
+    the old ones and then stores the new record, which decides what is read.
+    Files of other months are left alone, months that Silver no longer has
+    disappear, and a run that stops half-way changes nothing.
+    """
+    run = f"run-{uuid.uuid4().hex}"
+    months = gold_ops.month_states(silver)
+    if table_exists(spark, root, "gold_months"):
+        months = months.join(F.broadcast(read_back(spark, root, "gold_months")), gold_ops.MONTH_STATE, "left")
+    else:
+        months = months.withColumn("run", F.lit(None).cast("string"))
+    # at most one row for each month of the years 1677 to 2262
+    months = spark.createDataFrame(months.fillna(run, "run").collect(), months.schema)
+    changed = silver.join(F.broadcast(months.where(F.col("run") == run)), "mes_ano", "left_semi")
+
+    facts = {}
+    for name, fact in {"fato_trafego": gold_ops.traffic_fact, "fato_operacional": gold_ops.operational_fact}.items():
+        rows, path = fact(changed).withColumn("run", F.lit(run)), table_path(root, f"{name}_by_run")
+        rows.write.mode("append").partitionBy("run").parquet(path)
+        current = months.select(date_key(F.col("mes_ano")).alias("id_tempo"), "run")
+        stored = spark.read.schema(rows.schema).parquet(path)
+        facts[name] = stored.join(F.broadcast(current), ["id_tempo", "run"], "left_semi").drop("run")
+    write_table(months, root, "gold_months")
+    for name, dimension in gold_ops.dimensions(facts["fato_trafego"], facts["fato_operacional"]).items():
+        write_table(dimension, root, name)
+        facts[name] = read_back(spark, root, name)
+    return facts

@@ -16,11 +16,25 @@ from tollgauge.functions.columns import RAW_FIELDS, field_count, first_field, ra
 HEADER_TOKEN = "concessionaria"
 MIN_FIELDS = len(RAW_FIELDS)
 
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one input table (a Parquet file or folder) below root."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def read_landed_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The tables landed_files and traffic_lines from a folder of Latin-1 text files.
+
+    Empty files count as landed.  line_no rises along each file, with gaps,
+    because Spark numbers the parts of a file in their order.
+    """
+    files = spark.read.format("binaryFile").load(folder)
+    landed = files.select(F.element_at(F.split("path", "/"), -1).alias("file_name"), F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"))
+    line = F.decode(F.col("value").cast("binary"), "ISO-8859-1")
+    lines = spark.read.text(folder).select(F.col("_metadata.file_name").alias("file_name"), F.monotonically_increasing_id().alias("line_no"), line.alias("line"))
+    return landed, lines
+
+
 def first_lines(lines: DataFrame) -> DataFrame:
     """The lowest-line_no line of each file (a partial aggregate, no sort)."""
     return lines.groupBy("file_name").agg(F.min_by("line", "line_no").alias("first_line"))

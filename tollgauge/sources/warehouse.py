@@ -38,28 +38,48 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-def write_table(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> str:
-    """Overwrite one Parquet table and return its path."""
-    path = table_path(root, name)
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return path
+def _versions(spark: SparkSession, root: str, name: str) -> dict[int, bool]:
+    """The versions of a table that are there, each with whether its write came to an end."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+    store = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not store.exists(folder):
+        return {}
+    paths = [found.getPath() for found in store.listStatus(folder)]
+    return {int(p.getName()): store.exists(p.suffix("/_SUCCESS")) for p in paths if p.getName().isdigit()}
 
 
-def write_report(df: DataFrame, root: str, name: str) -> str:
-    """Overwrite a small report as comma-separated text with a header line."""
-    path = table_path(root, name)
-    df.write.mode("overwrite").option("header", True).csv(path)
-    return path
+def _next_version(spark: SparkSession, root: str, name: str) -> str:
+    return f"{table_path(root, name)}/{1 + max(_versions(spark, root, name), default=0):06d}"
+
+
+def write_table(df: DataFrame, root: str, name: str) -> None:
+    """Store df as the newest version of a Parquet table.
+
+    Earlier versions stay, so df may read the table that it replaces, and a
+    write that stops half-way leaves the last whole version in use.
+    """
+    df.write.parquet(_next_version(df.sparkSession, root, name))
+
+
+def write_report(df: DataFrame, root: str, name: str) -> None:
+    """Store df as the newest version of a small report: comma-separated text with a header line."""
+    df.write.option("header", True).csv(_next_version(df.sparkSession, root, name))
+
+
+def stored_path(spark: SparkSession, root: str, name: str) -> str | None:
+    """The folder of the newest whole version of a table or report; None if there is none."""
+    whole = [version for version, done in _versions(spark, root, name).items() if done]
+    return f"{table_path(root, name)}/{max(whole):06d}" if whole else None
 
 
 def read_back(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(root, name))
+    """The newest whole version of a table."""
+    path = stored_path(spark, root, name)
+    if path is None:
+        raise FileNotFoundError(f"no whole table {table_path(root, name)}")
+    return spark.read.parquet(path)
 
 
 def table_exists(spark: SparkSession, root: str, name: str) -> bool:
     """True when a table is stored under root/name and its write came to an end."""
-    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table_path(root, name)}/_SUCCESS")
-    return done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done)
+    return stored_path(spark, root, name) is not None

@@ -7,7 +7,7 @@ pre-aggregates map-side; it is the only shuffle of the layer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollgauge.functions.columns import (
@@ -72,29 +72,39 @@ def with_valid_keys(std: DataFrame) -> DataFrame:
     return std.where(F.col("mes_ano").isNotNull() & F.col("categoria_eixo").isNotNull())
 
 
+def valid_volume() -> Column:
+    """volume_total where month and axle category were understood, else null.
+
+    Aggregates skip nulls, so grouping by it drops the other rows.  A filter on
+    the key would be moved to the raw lines, where it parses each once more and
+    makes the plan too large to be compiled.
+    """
+    return F.when(F.col("mes_ano").isNotNull() & F.col("categoria_eixo").isNotNull(), F.col("volume_total"))
+
+
 def consolidate(std: DataFrame) -> DataFrame:
-    """One row per seven-column key with its largest non-null volume."""
+    """One row per valid seven-column key with its largest non-null volume."""
     return (
         std.groupBy(*SILVER_KEY)
-        .agg(F.max("volume_total").alias("volume_total"))
+        .agg(F.max(valid_volume()).alias("volume_total"))
         .where(F.col("volume_total").isNotNull())
     )
 
 
 def silver(bronze: DataFrame, keep_unknown_axles: bool = False) -> DataFrame:
     """The Silver table from Bronze."""
-    return consolidate(with_valid_keys(standardize(bronze, keep_unknown_axles)))
+    return consolidate(standardize(bronze, keep_unknown_axles))
 
 
 def conflict_groups(bronze: DataFrame, keep_unknown_axles: bool = False) -> DataFrame:
     """Keys whose rows carry more than one distinct non-null volume."""
     return (
-        with_valid_keys(standardize(bronze, keep_unknown_axles))
+        standardize(bronze, keep_unknown_axles)
         .groupBy(*SILVER_KEY)
         .agg(
-            F.count_distinct("volume_total").alias("qtd_valores"),
-            F.min("volume_total").alias("volume_min"),
-            F.max("volume_total").alias("volume_max"),
+            F.count_distinct(valid_volume()).alias("qtd_valores"),
+            F.min(valid_volume()).alias("volume_min"),
+            F.max(valid_volume()).alias("volume_max"),
         )
         .where(F.col("qtd_valores") > 1)
     )

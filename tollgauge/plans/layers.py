@@ -216,7 +216,7 @@ def gold_from_sources(spark: SparkSession, src: TrafficSources, keep_unknown_axl
     full_refresh and reads them back instead.
     """
     root = default_root(spark, "silver")
-    write_table(silver_ops.silver(src.bronze(), keep_unknown_axles), root, "silver")
+    write_table(silver_ops.silver(src.header_free(), keep_unknown_axles), root, "silver")
     return gold_ops.gold_tables(read_back(spark, root, "silver"))
 
 

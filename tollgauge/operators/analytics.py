@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tollgauge.functions.columns import ratio
 from tollgauge.operators.gold import fill_labels
-from tollgauge.sources.warehouse import default_root, read_back, write_table
+from tollgauge.sources.warehouse import settled
 
 # Starting centres of the three criticality clusters on the normalised index.
 CLUSTER_START = (0.0, 0.5, 1.0)
@@ -75,10 +75,7 @@ def criticality_clusters(normalized: DataFrame, start: tuple[float, ...] = CLUST
     # The rounds re-read the points many times: store them once, as a table
     # in the session's checkpoint folder, instead of recomputing the plan
     # that produced them in every round.
-    spark = points.sparkSession
-    scratch = default_root(spark, "clusters")
-    write_table(points, scratch, "points")
-    points = read_back(spark, scratch, "points")
+    points = settled(points, "points")
     centres = list(start)
     # Means are summed as decimals, so that a round gives the same centres
     # whatever the order of the partial sums, and "no plaza moved" is

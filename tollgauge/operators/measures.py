@@ -5,8 +5,8 @@ DataFrame.  The traffic fact is joined to the two dimensions the measures
 need (vehicle and time).  Both hold one row per distinct value; adaptive
 execution measures them when they are materialised and broadcasts them, so
 the fact is not shuffled for the join, while a dimension that turned out
-large would be joined by shuffle instead.  A measure then groups the joined rows once; shares of a total and
-normalisation by a maximum are windows over those already aggregated rows.
+large would be joined by shuffle instead.  A measure then groups the joined
+rows once; totals and maxima of all groups are one row that is joined back.
 
 A *selection* restricts the fact before aggregation, so shares and maxima
 are relative to what is selected.  It is a mapping from a column of the
@@ -28,6 +28,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollgauge.functions.columns import ratio
+from tollgauge.functions.joins import with_rank, with_shares
+from tollgauge.sources.warehouse import settled
 
 HIGH_PRESSURE = 0.7
 WATCH = 0.4
@@ -73,9 +75,9 @@ def heavy_wear_sum() -> Column:
     return F.coalesce(F.sum(F.when(F.col("tipo_peso") == HEAVY, w)), F.lit(0)).cast(_SUM)
 
 
-def share_of_total(value: str, within: list[str] | None = None) -> Column:
-    """value over its sum across rows that share the within columns (all rows if none)."""
-    return ratio(F.col(value), F.sum(value).over(Window.partitionBy(*(within or []))))
+def share_of_total(value: str, within: list[str]) -> Column:
+    """value over its sum across rows that share the within columns."""
+    return ratio(F.col(value), F.sum(value).over(Window.partitionBy(*within)))
 
 
 def with_days(star: DataFrame, by: list[str]) -> DataFrame:
@@ -103,17 +105,17 @@ def total_volume(gold, by=("id_concessionaria", "ano"), selection=None) -> DataF
 
 def volume_share_by_vehicle(gold, selection=None) -> DataFrame:
     agg = traffic_star(gold, selection).groupBy("tipo_de_veiculo").agg(volume().alias(_V))
-    return agg.select("tipo_de_veiculo", _V, share_of_total(_V).alias("pct_volume"))
+    return with_shares(agg, {"pct_volume": _V})
 
 
 def plaza_flow_share(gold, selection=None) -> DataFrame:
     agg = traffic_star(gold, selection).groupBy("id_praca").agg(volume().alias(_V))
-    return agg.select("id_praca", _V, share_of_total(_V).alias("pct_fluxo"))
+    return with_shares(agg, {"pct_fluxo": _V})
 
 
 def payment_share(gold) -> DataFrame:
     agg = gold["fato_operacional"].groupBy("id_cobranca").agg(volume().alias(_V))
-    return agg.select("id_cobranca", _V, share_of_total(_V).alias("pct_cobranca"))
+    return with_shares(agg, {"pct_cobranca": _V})
 
 
 def average_daily_volume(gold, by=("id_praca",), selection=None) -> DataFrame:
@@ -164,12 +166,12 @@ def heavy_wear(gold, selection=None) -> DataFrame:
 
 def wear_share_by_vehicle(gold, selection=None) -> DataFrame:
     agg = traffic_star(gold, selection).groupBy("tipo_de_veiculo").agg(wear().alias("desgaste_total"))
-    return agg.select("tipo_de_veiculo", "desgaste_total", share_of_total("desgaste_total").alias("pct_desgaste"))
+    return with_shares(agg, {"pct_desgaste": "desgaste_total"})
 
 
 def plaza_wear_share(gold, selection=None) -> DataFrame:
     agg = traffic_star(gold, selection).groupBy("id_praca").agg(wear().alias("desgaste_total"))
-    return agg.select("id_praca", "desgaste_total", share_of_total("desgaste_total").alias("pct_desgaste_praca"))
+    return with_shares(agg, {"pct_desgaste_praca": "desgaste_total"})
 
 
 def weighted_mean_axles(gold, selection=None) -> DataFrame:
@@ -181,23 +183,14 @@ def weighted_mean_axles(gold, selection=None) -> DataFrame:
 
 def volume_vs_wear(gold, selection=None) -> DataFrame:
     agg = traffic_star(gold, selection).groupBy("tipo_de_veiculo").agg(volume().alias(_V), wear().alias("_w"))
-    return agg.select(
-        "tipo_de_veiculo", share_of_total(_V).alias("pct_volume"), share_of_total("_w").alias("pct_desgaste")
-    )
+    return with_shares(agg, {"pct_volume": _V, "pct_desgaste": "_w"}).drop(_V, "_w")
 
 
 def wear_by_axle_category(gold, selection=None) -> DataFrame:
     agg = traffic_star(gold, selection).groupBy("categoria_eixo").agg(
         F.max("fator_desgaste").alias("fator_desgaste"), volume().alias(_V), wear().alias("desgaste_total")
     )
-    return agg.select(
-        "categoria_eixo",
-        "fator_desgaste",
-        _V,
-        "desgaste_total",
-        share_of_total(_V).alias("pct_volume"),
-        share_of_total("desgaste_total").alias("pct_desgaste"),
-    )
+    return with_shares(agg, {"pct_volume": _V, "pct_desgaste": "desgaste_total"})
 
 
 # --- bottleneck -----------------------------------------------------------
@@ -264,22 +257,20 @@ def criticality_table(gold, selection=None, high=HIGH_PRESSURE, watch=WATCH) ->
     little traffic, but heavy vehicles.  Rows are ordered by class, then by
     index, largest first.
     """
-    p = plaza_pressure(traffic_star(gold, selection))
     cat = category(F.col("indice_normalizado"), high, watch)
-    everyone = Window.partitionBy()
-    return (
-        p.select(
+    plazas = settled(
+        plaza_pressure(traffic_star(gold, selection)).select(
             "id_praca",
             _V,
             "indice_gargalo",
             "indice_normalizado",
             cat.alias("categoria_gargalo"),
             category_order(cat).alias("ordem_gargalo"),
-            F.rank().over(everyone.orderBy(F.col(_V).desc())).cast("int").alias("rank_volume"),
-            F.rank().over(everyone.orderBy(F.col("indice_gargalo").desc_nulls_last())).cast("int").alias("rank_indice"),
-        )
-        .orderBy(F.col("ordem_gargalo").asc_nulls_last(), F.col("indice_gargalo").desc_nulls_last(), "id_praca")
+        ),
+        "plazas",
     )
+    ranked = with_rank(with_rank(plazas, "rank_volume", _V), "rank_indice", "indice_gargalo")
+    return ranked.orderBy(F.col("ordem_gargalo").asc_nulls_last(), F.col("indice_gargalo").desc_nulls_last(), "id_praca")
 
 
 def hidden_bottlenecks(gold, selection=None) -> DataFrame:
@@ -430,10 +421,6 @@ def yearly_growth_by_operator(gold, selection=None) -> DataFrame:
 def top_wear_plazas(gold, n: int = 10, selection=None) -> DataFrame:
     """The n plazas with the largest wear, ties at the n-th place included."""
     agg = traffic_star(gold, selection).groupBy("id_praca").agg(wear().alias("desgaste_total"))
-    ranked = agg.select(
-        F.rank().over(Window.orderBy(F.col("desgaste_total").desc())).cast("int").alias("posicao"),
-        "id_praca",
-        "desgaste_total",
-        share_of_total("desgaste_total").alias("pct_desgaste_praca"),
-    )
-    return ranked.where(F.col("posicao") <= n).orderBy("posicao", "id_praca")
+    plazas = settled(with_shares(agg, {"pct_desgaste_praca": "desgaste_total"}), "plazas")
+    ranked = with_rank(plazas, "posicao", "desgaste_total").where(F.col("posicao") <= n)
+    return ranked.select("posicao", "id_praca", "desgaste_total", "pct_desgaste_praca").orderBy("posicao", "id_praca")

@@ -23,7 +23,7 @@ from tollgauge.plans import layers
 from tollgauge.plans.layers import TrafficSources
 from tollgauge.sources import catalog as cat
 from tollgauge.sources import landing
-from tollgauge.sources.warehouse import default_root, read_back, write_report, write_table
+from tollgauge.sources.warehouse import default_root, read_back, settled, write_report, write_table
 
 # Selection of the single operator-year report.
 SELECTED_OPERATOR = "ROTA QUARTZO"
@@ -46,13 +46,6 @@ def _gold(spark, root) -> dict[str, DataFrame]:
     return layers.gold_from_sources(spark, _src(spark, root))
 
 
-def _written(spark: SparkSession, table: DataFrame, name: str) -> DataFrame:
-    """The table as stored in a new folder."""
-    out = default_root(spark, name)
-    write_table(table, out, name)
-    return read_back(spark, out, name)
-
-
 # --- catalog and landing --------------------------------------------------
 
 
@@ -137,15 +130,15 @@ def criticality_report_run(spark, root):
 
 
 def fato_trafego(spark, root):
-    return _written(spark, _gold(spark, root)["fato_trafego"], "fato_trafego")
+    return settled(_gold(spark, root)["fato_trafego"], "fato_trafego")
 
 
 def fato_operacional(spark, root):
-    return _written(spark, _gold(spark, root)["fato_operacional"], "fato_operacional")
+    return settled(_gold(spark, root)["fato_operacional"], "fato_operacional")
 
 
 def dim_tempo(spark, root):
-    return _written(spark, _gold(spark, root)["dim_tempo"], "dim_tempo")
+    return settled(_gold(spark, root)["dim_tempo"], "dim_tempo")
 
 
 def dim_praca(spark, root):
@@ -165,7 +158,7 @@ def dim_sentido(spark, root):
 
 
 def dim_veiculo(spark, root):
-    return _written(spark, _gold(spark, root)["dim_veiculo"], "dim_veiculo")
+    return settled(_gold(spark, root)["dim_veiculo"], "dim_veiculo")
 
 
 def plaza_share_of_month(spark, root):
@@ -361,7 +354,7 @@ def bronze_null_profile(spark, root):
 
 def bronze_duplicate_rows(spark, root):
     """Second and later copies of raw rows; the first 1,000 are also written as comma-separated text."""
-    copies = _written(spark, bronze_ops.duplicate_rows(_src(spark, root).header_free()), "duplicate_rows")
+    copies = settled(bronze_ops.duplicate_rows(_src(spark, root).header_free()), "duplicate_rows")
     first = quality.first_rows(copies, ["arquivo_origem", "line_no"], layers.DUPLICATE_REPORT_ROWS)
     write_report(first, default_root(spark, "duplicate_rows"), "bronze_duplicate_rows")
     return copies

@@ -80,6 +80,14 @@ def read_back(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def settled(df: DataFrame, job: str) -> DataFrame:
+    """df written to a new folder and read back, for results that are read several times."""
+    spark = df.sparkSession
+    root = default_root(spark, job)
+    write_table(df, root, job)
+    return read_back(spark, root, job)
+
+
 def table_exists(spark: SparkSession, root: str, name: str) -> bool:
     """True when a table is stored under root/name and its write came to an end."""
     return stored_path(spark, root, name) is not None

@@ -29,7 +29,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     Two steps alternate until nothing changes.  The first ties the larger
     neighbours of each node to its smallest neighbour, the second does so with
     the smaller ones.  Every step only replaces links, so the graph never
-    grows, and the number of rounds grows with the logarithm of its size.
+    grows, and the number of rounds grows with the logarithm of its size.  The
+    smallest neighbours are stored before they are joined: the join then deals
+    both sides anew and can split the links of a node that has very many.
     """
     ordered = links.where("a <> b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
     now = stored(ordered.distinct())
@@ -47,12 +49,12 @@ def _state(edges: DataFrame) -> tuple:
 def _tie_larger(edges: DataFrame) -> DataFrame:
     ends = F.expr("array(struct(high as node, low as other), struct(low as node, high as other))")
     both = edges.select(F.inline(ends))
-    smallest = both.groupBy("node").agg(F.min("other").alias("least"))
+    smallest = stored(both.groupBy("node").agg(F.min("other").alias("least")))
     tied = both.where("other > node").join(smallest, "node")
     return tied.select(F.col("other").alias("high"), F.least("node", "least").alias("low")).distinct()
 
 
 def _tie_smaller(edges: DataFrame) -> DataFrame:
-    smallest = edges.groupBy("high").agg(F.min("low").alias("least"))
+    smallest = stored(edges.groupBy("high").agg(F.min("low").alias("least")))
     tied = edges.join(smallest, "high").select(F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low")).alias("high"), F.col("least").alias("low"))
     return tied.distinct()

@@ -7,6 +7,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 import tiktoken
 import xxhash
@@ -212,3 +213,17 @@ def test_vector_links_equal_all_pairs(spark):
     assert all(found[i].component_id == found[i].vec_id and found[i].n_links == 0 and found[i].kept for i in range(len(made), len(made) + len(odd)))
     assert all(found[380 + i].component_id == i and not found[380 + i].kept for i in range(10))
     assert vectors.near_duplicates(table.where("false")).count() == 0
+
+
+def test_vector_links_within_a_large_group_of_near_copies(spark):
+    rng = np.random.default_rng(7)
+    centre = rng.normal(size=32)
+    centre /= np.linalg.norm(centre)
+    around = centre + rng.normal(size=(4000, 32)) * 0.25 / np.sqrt(32)
+    made = np.concatenate([around, rng.normal(size=(4000, 32))])
+    made /= np.linalg.norm(made, axis=1, keepdims=True)
+    links = (made @ made.T >= 0.95).sum(axis=1) - 1
+    assert links[:4000].mean() > 500
+    table = spark.createDataFrame(pd.DataFrame({"vec_id": range(len(made)), "embedding": made.tolist()}))
+    found = vectors.near_duplicates(table).toPandas().set_index("vec_id")["n_links"]
+    assert found.sum() > 0.999 * links.sum() and (found.sort_index().to_numpy() <= links).all()

@@ -4,6 +4,11 @@ Each tree halves the vectors again and again at the median of their product
 with a random direction.  Vectors close to a cut go to both sides.  Close
 vectors share a leaf in most trees, so that only the members of a leaf are
 compared, by their exact cosine.
+
+A cut through a large group of near copies would part many of them.  Such
+groups are therefore found first.  The vectors around a group's centre stay
+out of the trees and are compared, once, with everything that can be close to
+them.
 """
 
 from __future__ import annotations
@@ -21,7 +26,7 @@ from tollgauge.llm.groups import cells, whole_cells
 
 TREES = 10
 LEAF = 200  # vectors that a leaf should hold
-SPILL = 0.12  # width of the overlap at a cut, in standard deviations to either side
+SPILL = 0.5  # width of the overlap at a cut to either side, in standard deviations of what parts two vectors at the least cosine
 SAMPLE = 20_000  # vectors that the cuts are fitted on, about
 BLOCK = 1000  # vectors of an overfull leaf that a task compares at once
 
@@ -44,22 +49,49 @@ class Tree:
         return at, node
 
 
-def grow(sample: np.ndarray, depth: int, seed: int) -> Tree:
-    """A tree whose cuts halve the sample; directions are drawn at random."""
+def grow(sample: np.ndarray, depth: int, seed: int, least: float) -> Tree:
+    """A tree whose cuts halve the sample; directions are drawn at random.
+
+    The overlap at a cut follows from how far two vectors at a cosine of least
+    lie apart.  Where most of a node's vectors would go to both sides, all stay
+    on one.
+    """
     draw = np.random.default_rng(seed)
     directions = draw.normal(size=(1 << depth, sample.shape[1])).astype(np.float32)
     directions /= np.linalg.norm(directions, axis=1, keepdims=True)
     cuts, spills = np.zeros(1 << depth), np.zeros(1 << depth)
+    spill = SPILL * np.sqrt(max(2 - 2 * least, 0) / sample.shape[1])
     members = {1: sample}
     for node in range(1, 1 << depth):
         mine = members.pop(node)
         side = mine @ directions[node]
         if len(side):
-            cuts[node], spills[node] = np.median(side), SPILL * side.std()
+            cuts[node], spills[node] = np.median(side), spill
+            if (np.abs(side - cuts[node]) <= spill).mean() > 0.5:
+                cuts[node] = np.inf
         members[2 * node], members[2 * node + 1] = mine[side <= cuts[node]], mine[side > cuts[node]]
     return Tree(directions, cuts.astype(np.float32), spills.astype(np.float32))
 
 
+def centres(sample: np.ndarray, least: float, size: int) -> np.ndarray:
+    """Centres of the groups with size or more of the sample's vectors at a cosine of least or more to the centre."""
+    # members of a group lie farther from each other than from its centre: in many dimensions, the root of two as far
+    near, found = 2 * least - 1, []
+    counts = np.concatenate([(sample[i : i + 500] @ sample.T >= near).sum(axis=1) for i in range(0, len(sample), 500)])
+    free = np.ones(len(sample), bool)
+    for seed in np.argsort(-counts, kind="stable")[: np.count_nonzero(counts >= size)]:
+        if free[seed]:
+            around = free & (sample @ sample[seed] >= near)
+            free[seed] = False
+            centre = sample[around].sum(axis=0)
+            centre /= np.linalg.norm(centre) or 1
+            core = free & (sample @ centre >= least)
+            if np.count_nonzero(core) >= size:
+                found.append(centre)
+                free &= ~core
+    return np.array(found, np.float32).reshape(-1, sample.shape[1])
+
+
 def _units(vectors: pd.Series) -> np.ndarray:
     found = np.stack([np.asarray(v, np.float64) for v in vectors])
     return found / np.linalg.norm(found, axis=1, keepdims=True)
@@ -74,14 +106,17 @@ def compare(frame: pd.DataFrame, least: float) -> pd.DataFrame:
     if not linked.any():
         return pd.DataFrame({"node": [], "other": [], "n": []})
 
-    # a pair counts in the first leaf that both are in, and there in the cell of their two blocks
+    # a vector with a home counts its links there, and so do vectors without one their links to it; other pairs count
+    # in the first leaf that both are in; each time in the cell of their two blocks
     leaf, cell, block = frame["leaf"].iloc[0], frame["cell"].iloc[0], frame["block"].to_numpy()
     earlier = [[x for x in leaves if x < leaf] for leaves in frame["leaves"]]
     names = {x: i for i, x in enumerate(sorted({x for leaves in earlier for x in leaves}))}
     member = np.zeros((len(frame), len(names)), np.float32)
     for i, leaves in enumerate(earlier):
         member[i, [names[x] for x in leaves]] = 1
-    counted = linked & (member @ member.T == 0)
+    home = frame["home"].to_numpy()
+    place = np.where(home[:, None] != 0, home[:, None], home[None, :])
+    counted = linked & np.where(place != 0, place == leaf, member @ member.T == 0)
     if cell >> 31 != cell & ((1 << 31) - 1):
         counted &= block[:, None] != block[None, :]
     links = counted @ frame["copies"].to_numpy(np.int64)
@@ -110,8 +145,10 @@ def near_duplicates(table: DataFrame, id_column: str = "vec_id", vector_column:
     another length than most.  Rows with the same vector link with each other.
     Other columns are ignored.
 
-    The trees are fitted on about sample different vectors, and every row goes
-    through them.  A leaf that holds more than expected is compared in blocks.
+    Centres of large groups and trees are fitted on about sample different
+    vectors, and every row is held against them.  Links of the vectors around a
+    centre are all found; of the others, a few can be missed.  A leaf or group
+    that holds more than expected is compared in blocks.
     """
     vector = F.col(vector_column).cast("array<double>")
     usable = F.coalesce((F.size(vector) > 0) & F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists(vector, lambda x: x != 0), F.lit(False))
@@ -124,24 +161,37 @@ def near_duplicates(table: DataFrame, id_column: str = "vec_id", vector_column:
     total = distinct.count()
     part = F.pmod(F.xxhash64("node"), F.lit(1 << 30)) < min(1.0, sample / max(total, 1)) * (1 << 30)
     drawn = distinct.where(part).select("vector").toPandas()["vector"]
-    depth = max(0, int(np.ceil(np.log2(max(total, 1) / leaf)))) if len(drawn) else 0
-    depth = min(depth, int(np.log2(max(len(drawn), 8) / 8)))
-    forest = [grow(_units(drawn).astype(np.float32), depth, seed) for seed in range(trees)] if len(drawn) else []
-
-    @F.pandas_udf("array<int>")
-    def leaves(vectors: pd.Series) -> pd.Series:
-        units, found = _units(vectors).astype(np.float32) if len(vectors) else np.empty((0, 1)), [[] for _ in vectors]
+    units = _units(drawn).astype(np.float32) if len(drawn) else np.empty((0, max(length, 1)), np.float32)
+    hubs = centres(units, least, max(8, int(leaf * len(units) / max(total, 1)))) if len(units) else units
+    others = units[(units @ hubs.T).max(axis=1, initial=-1) < least]
+    depth = max(0, int(np.ceil(np.log2(max(total * len(others) / max(len(units), 1), 1) / leaf))))
+    depth = min(depth, int(np.log2(max(len(others), 8) / 8)))
+    forest = [grow(others, depth, seed, least) for seed in range(trees)] if len(units) else []
+    # what is linked to a vector around a centre is at most twice the angle of a link away from the centre
+    reach = 2 * least**2 - 1 - 1e-4 if least > 0 else -2.0
+
+    @F.pandas_udf("home int, leaves array<int>")
+    def leaves(vectors: pd.Series) -> pd.DataFrame:
+        """Groups have the numbers below 0, and home is the one whose centre is close, or else 0; leaves of trees count from 0."""
+        units, found = _units(vectors).astype(np.float32) if len(vectors) else np.empty((0, hubs.shape[1]), np.float32), [[] for _ in vectors]
+        home = np.zeros(len(vectors), np.int32)
+        if len(hubs) and len(vectors):
+            cosines = units @ hubs.T
+            home = np.where(cosines.max(axis=1) >= least, -1 - cosines.argmax(axis=1), 0).astype(np.int32)
+            for at, hub in zip(*np.nonzero(cosines >= reach)):
+                found[at].append(-1 - int(hub))
+        free = np.flatnonzero(home == 0)
         for i, tree in enumerate(forest):
-            for at, node in zip(*tree.leaves(units)):
-                found[at].append((i << depth) + int(node) - (1 << depth))
-        return pd.Series(found, dtype=object)
+            for at, node in zip(*tree.leaves(units[free])):
+                found[free[at]].append((i << depth) + int(node) - (1 << depth))
+        return pd.DataFrame({"home": home, "leaves": pd.Series(found, dtype=object)})
 
     def compared(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame, begins in whole_cells(frames, "leaf"):
             for begin, end in zip(begins, [*begins[1:], len(frame)]):
                 yield compare(frame.iloc[begin:end], least)
 
-    placed = distinct.select("node", "vector", "copies", leaves("vector").alias("leaves"))
+    placed = distinct.select("node", "vector", "copies", leaves("vector").alias("placed")).select("node", "vector", "copies", "placed.*")
     members = cells(placed.withColumn("leaf", F.explode("leaves")), "leaf", "node", BLOCK)
     found = stored(members.mapInPandas(compared, "node long, other long, n long"))
 

@@ -200,6 +200,19 @@ def test_shared_passages_equal_all_windows(documents, nothing, rows):
     assert repeats.keep_one_copy(nothing).count() == 0
 
 
+def test_passages_are_found_beside_a_shorter_match(spark):
+    rng = random.Random(11)
+    made = []
+    for i in range(40):
+        passage = sentence(rng, "en", 55).split()
+        for j, part in enumerate((passage, passage, passage[4:52])):
+            own = [f"own{i}x{j}x{k}" for k in range(40)]
+            made.append((3 * i + j, " ".join(own[:20] + part + own[20:])))
+    once = repeats.keep_one_copy(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    sizes = {r.doc_id: len(r.text.split()) for r in once}
+    assert [sorted((sizes[3 * i], sizes[3 * i + 1], sizes[3 * i + 2])) for i in range(40)] == [[40, 88, 95]] * 40
+
+
 def test_vector_links_equal_all_pairs(spark):
     rng = np.random.default_rng(6)
     base = rng.normal(size=(300, 16))

@@ -2,10 +2,10 @@
 
 Not every word begins a suffix here, but only those that a window of words
 selects by content: its smallest word-group hash.  Two texts that share a
-passage select the same words in it.  Suffixes are brought in order by their
-first words, and each is compared with the first suffix of those that begin
-alike.  Matches that continue each other are joined, then extended word by
-word to the left and to the right, and kept if they are long enough.
+passage select the same words in it.  Suffixes that begin alike in several
+texts show where passages can be.  There, every stretch of the least length is
+held against all equal ones, whatever else begins alike, and stretches that
+continue each other are joined.
 """
 
 from __future__ import annotations
@@ -70,22 +70,21 @@ def suffixes(text: str | None, head: int) -> tuple[np.ndarray, np.ndarray]:
     return chosen, _run_hashes(words, chosen, chosen + head)
 
 
-def surroundings(text: str | None, requests: list, reach: int) -> list[dict]:
-    """For each request (at, left) the hashes of up to reach words before or from the word at, nearest first."""
-    words = word_hashes(text).astype(np.uint32)
-    found = []
-    for request in requests:
-        at = request["at"]
-        near = words[max(0, at - reach) : at][::-1] if request["left"] else words[at : at + reach]
-        found.append({"at": at, "left": request["left"], "near": near.tobytes()})
-    return found
+def stretches(text: str | None, heads: np.ndarray, head: int, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the runs of size words that hold one of the heads, and the first and last word at which each begins.
 
-
-def _common(one: bytes, other: bytes) -> int:
-    a, b = np.frombuffer(one, np.uint32), np.frombuffer(other, np.uint32)
-    size = min(len(a), len(b))
-    different = np.flatnonzero(a[:size] != b[:size])
-    return int(different[0]) if len(different) else size
+    A run that comes again before it has ended, or right after, counts as one
+    that begins at several words; so text that repeats a few words gives few.
+    """
+    at, found = suffixes(text, head)
+    words = word_hashes(text)
+    begins = np.unique(at[np.isin(found, heads)][:, None] - np.arange(size - head + 1))
+    begins = begins[(begins >= 0) & (begins <= len(words) - size)]
+    hashes = _run_hashes(words, begins, begins + size) if len(begins) else np.empty(0, np.uint64)
+    order = np.lexsort((begins, hashes))
+    hashes, begins = hashes[order], begins[order]
+    new = np.r_[True, (hashes[1:] != hashes[:-1]) | (np.diff(begins) > size)][: len(begins)]
+    return hashes[new], begins[new], begins[np.r_[new[1:], True][: len(begins)]]
 
 
 def document_key(id_column: str, text_column: str) -> Column:
@@ -99,52 +98,43 @@ def shared_passages(documents: DataFrame, id_column: str = "doc_id", text_column
     key and other are keys as document_key makes them; begin and end count
     words.  Of the documents with a passage, the one with the smallest key is
     the other of the rest, so that a passage in n documents gives n - 1 rows
-    and taking it out of each key leaves it in one place.  Null and empty texts
-    share nothing, and repeated rows are one document.
+    and taking it out of each key leaves it in one place.  Where a text repeats
+    a few words over and over, both sides are whole runs of them and can differ
+    in length.  Null and empty texts share nothing, and repeated rows are one
+    document.
     """
     head = min_words - WINDOW + 1
     if head < 3:
         raise ValueError(f"passages need {WINDOW + 2} words or more")
 
-    @F.pandas_udf("head array<long>, at array<int>")
-    def heads(texts: pd.Series) -> pd.DataFrame:
-        found = [suffixes(text, head) for text in texts]
-        return pd.DataFrame({"head": [hashes.view(np.int64) for _, hashes in found], "at": [at.astype(np.int32) for at, _ in found]})
+    @F.pandas_udf("array<long>")
+    def heads(texts: pd.Series) -> pd.Series:
+        return pd.Series([np.unique(suffixes(text, head)[1]).view(np.int64) for text in texts], dtype=object)
+
+    @F.pandas_udf("stretch array<long>, at array<int>, until array<int>")
+    def around(texts: pd.Series, heads: pd.Series) -> pd.DataFrame:
+        found = [stretches(text, np.asarray(shared, np.int64).view(np.uint64), head, min_words) for text, shared in zip(texts, heads)]
+        return pd.DataFrame({"stretch": [x.view(np.int64) for x, _, _ in found], "at": [x.astype(np.int32) for _, x, _ in found], "until": [x.astype(np.int32) for _, _, x in found]})
 
     texts = documents.select(document_key(id_column, text_column).alias("key"), F.col(text_column).alias("text"))
-    marks = texts.select("key", heads("text").alias("marks")).select("key", F.inline(F.arrays_zip("marks.head", "marks.at")))
-    firsts = marks.groupBy("head").agg(F.min(F.struct("key", "at")).alias("first"), F.max("key").alias("last")).where("first.key < last")
-    # stored, so that the join deals its rows anew and can split those of a passage that very many documents share
-    firsts = stored(firsts.select("head", "first"))
-    alike = marks.join(firsts, "head").where("key <> first.key").select("key", "at", F.col("first.key").alias("other"), F.col("first.at").alias("other_at")).distinct()
-
-    along = Window.partitionBy("key", "other", F.col("other_at") - F.col("at")).orderBy("at")
-    gap = F.coalesce(F.col("at") - F.lag("at").over(along) > head, F.lit(True)).cast("int")
-    parts = alike.withColumn("gap", gap).withColumn("part", F.sum("gap").over(along))
-    joined = parts.groupBy("key", "other", (F.col("other_at") - F.col("at")).alias("shift"), "part").agg(F.min("at").alias("begin"), (F.max("at") + head).alias("end"))
-    matches = stored(joined.withColumn("match", F.xxhash64("key", "other", "shift", "begin")).drop("part"))
-
-    ends = F.expr(
-        "array(struct(key as key, begin as at, true as left, true as own), struct(key as key, end as at, false as left, true as own),"
-        " struct(other as key, begin + shift as at, true as left, false as own), struct(other as key, end + shift as at, false as left, false as own))"
+    marks = texts.select("key", F.explode(heads("text")).alias("head"))
+    # what several documents hold is stored, so that the joins deal their rows anew and can split those of a passage that very many share
+    common = stored(marks.groupBy("head").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first < last").select("head"))
+    wanted = marks.join(common, "head").groupBy("key").agg(F.collect_set("head").alias("heads"))
+    places = texts.join(wanted, "key").dropDuplicates(["key"]).select("key", around("text", "heads").alias("found"))
+    places = stored(places.select("key", F.inline(F.arrays_zip("found.stretch", "found.at", "found.until"))))
+    firsts = places.groupBy("stretch").agg(F.min(F.struct("key", "at", "until")).alias("first"), F.max("key").alias("last")).where("first.key < last")
+    firsts = stored(firsts.select("stretch", F.col("first.key").alias("other"), F.col("first.at").alias("other_at"), F.col("first.until").alias("other_until")))
+    alike = places.join(firsts, "stretch").where("key <> other").drop("stretch").withColumn("shift", F.col("other_at") - F.col("at"))
+
+    along = Window.partitionBy("key", "other", "shift").orderBy("at")
+    reached = F.max("until").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    gap = F.coalesce(F.col("at") - reached > min_words, F.lit(True)).cast("int")
+    parts = alike.withColumn("gap", gap).withColumn("part", F.sum("gap").over(along.rowsBetween(Window.unboundedPreceding, 0)))
+    whole = parts.groupBy("key", "other", "shift", "part").agg(
+        F.min("at").alias("begin"), (F.max("until") + min_words).alias("end"), F.min("other_at").alias("other_begin"), (F.max("other_until") + min_words).alias("other_end")
     )
-    wanted = matches.select("match", F.inline(ends))
-    requests = wanted.groupBy("key").agg(F.collect_set(F.struct("at", "left")).alias("requests"))
-
-    @F.pandas_udf("array<struct<at: int, left: boolean, near: binary>>")
-    def near(texts: pd.Series, requests: pd.Series) -> pd.Series:
-        return pd.Series([surroundings(text, wanted, min_words) for text, wanted in zip(texts, requests)], dtype=object)
-
-    @F.pandas_udf("int")
-    def common(one: pd.Series, other: pd.Series) -> pd.Series:
-        return pd.Series([_common(a, b) for a, b in zip(one, other)], dtype="int32")
-
-    words = texts.join(requests, "key").dropDuplicates(["key"]).select("key", F.inline(near("text", "requests")))
-    sides = wanted.join(words, ["key", "at", "left"]).groupBy("match", "left").agg(F.max(F.when(F.col("own"), F.col("near"))).alias("mine"), F.max(F.when(~F.col("own"), F.col("near"))).alias("theirs"))
-    grown = sides.select("match", "left", common("mine", "theirs").alias("more")).groupBy("match").agg(F.sum(F.when(F.col("left"), F.col("more"))).alias("before"), F.sum(F.when(~F.col("left"), F.col("more"))).alias("after"))
-    whole = matches.join(grown, "match").withColumns({"begin": (F.col("begin") - F.col("before")).cast("int"), "end": (F.col("end") + F.col("after")).cast("int")})
-    whole = whole.where(F.col("end") - F.col("begin") >= min_words)
-    return whole.select("key", "begin", "end", "other", (F.col("begin") + F.col("shift")).cast("int").alias("other_begin"), (F.col("end") + F.col("shift")).cast("int").alias("other_end"))
+    return whole.select("key", "begin", "end", "other", "other_begin", "other_end")
 
 
 def without_passages(text: str, spans: list) -> str:

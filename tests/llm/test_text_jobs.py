@@ -213,6 +213,20 @@ def test_passages_are_found_beside_a_shorter_match(spark):
     assert [sorted((sizes[3 * i], sizes[3 * i + 1], sizes[3 * i + 2])) for i in range(40)] == [[40, 88, 95]] * 40
 
 
+def test_passages_that_repeat_a_line_are_found_whole(spark):
+    made = []
+    for size in (1, 2, 9, 13, 15, 16, 40):
+        line = [f"line{size}x{k}" for k in range(size)]
+        for j in range(2):
+            own = [f"own{size}x{j}x{k}" for k in range(40)]
+            repeated = (line * 1500)[j * 5 :][:1500]
+            made.append((2 * size + j, " ".join(own[:20] + repeated + own[20:])))
+    once = repeats.keep_one_copy(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    sizes = {r.doc_id: len(r.text.split()) for r in once}
+    found = {size: (max(sizes[2 * size], sizes[2 * size + 1]), min(sizes[2 * size], sizes[2 * size + 1])) for size in (1, 2, 9, 13, 15, 16, 40)}
+    assert all(most == 1540 and 40 <= least <= 45 for most, least in found.values()), found
+
+
 def test_vector_links_equal_all_pairs(spark):
     rng = np.random.default_rng(6)
     base = rng.normal(size=(300, 16))

@@ -63,10 +63,6 @@ def suffixes(text: str | None, head: int) -> tuple[np.ndarray, np.ndarray]:
     rank = _run_hashes(words, starts, starts + min(3, head))
     width = min(WINDOW, len(rank))
     chosen = np.unique(np.lib.stride_tricks.sliding_window_view(rank, width).argmin(axis=1) + np.arange(len(rank) - width + 1))
-    # a text that repeats a few words over and over would select each of them
-    again = np.r_[False, (rank[chosen[1:]] == rank[chosen[:-1]]) & (np.diff(chosen) < WINDOW)]
-    run = np.maximum.accumulate(np.where(again, 0, np.arange(len(chosen))))
-    chosen = chosen[(chosen - chosen[run]) % WINDOW == 0]
     return chosen, _run_hashes(words, chosen, chosen + head)
 
 

@@ -114,6 +114,16 @@ def test_main_text_leaves_out_everything_else(spark):
     assert {r.i: r.text for r in found.collect()} == {0: wanted, 1: wanted, 2: "", 3: "", 4: "", 5: "a < b"}
 
 
+def test_main_text_within_a_wrapper_with_a_telling_class():
+    text = "\n".join(" ".join(f"word{i}x{k}" for k in range(30)) for i in range(3))
+    inner = "".join(f"<p>{line}</p>" for line in text.split("\n"))
+    side = "<div class=sidebar><p>Other news of today</p></div>"
+    for name in ("content with-sidebar", "post no-sidebar comments-open", "elementor-widget-container"):
+        for body in (inner, f"<article>{inner}</article>"):
+            assert main_text.extract(f"<body><nav>Menu</nav><div class='{name}'>{body}</div>{side}</body>", {"p word": 2.0}) == text
+    assert main_text.extract(f"<body><form id=page><nav>Menu</nav>{inner}</form></body>", {}) == text
+
+
 def test_leaks_are_found_within_the_edit_budget(spark, documents):
     rng = random.Random(4)
     items = [sentence(rng, "en", 30) for _ in range(20)]

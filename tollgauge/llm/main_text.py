@@ -4,8 +4,9 @@ A page is read as a line of words and tags.  Words mostly score positive and
 tags negative; one pass finds the contiguous run with the largest sum.  The
 weights come from pages that mark their article with an <article> element:
 how much more often a kind of word or tag stands inside than outside.  Where
-a page has such an element itself, only that part of it is searched.  Parts
-whose element or class says that they are no article text are left out.
+a page has such an element itself, only that part of it is searched.  Menus,
+footers and the like are left out.  A class that speaks against article text
+lowers the score of what the element holds, the more the less that is.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html import unescape
-from math import log
+from math import inf, log
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -37,7 +38,7 @@ EMPTY = frozenset("area base br col embed hr img input link meta param source tr
 LOOSE = frozenset("p li dt dd tr td th thead tbody tfoot option".split())
 # elements that hold no article text
 OTHER = frozenset("nav footer aside form button select menu dialog object canvas head".split())
-# words in the class, id or role of an element that holds no article text
+# words in the class, id or role of an element that often holds no article text
 SIGNS = frozenset(
     "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies disqus "
     "footer menu modal nav navbar navigation newsletter notice notices pagination popup promo related replies respond search share sharing sidebar "
@@ -46,13 +47,14 @@ SIGNS = frozenset(
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 WORD_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
-Token = tuple[str, str, bool, bool]  # kind of word or tag, text, in an article, can be article text
+Element = tuple[int, bool]  # where it begins, and whether it surely holds no article text
+Token = tuple[str, str, bool, tuple[Element, ...]]  # kind of word or tag, text, in an article, elements around it that speak against article text
 
 
 def _is_other(name: str, attributes: str, in_article: bool) -> bool:
     if name in OTHER or name == "header" and not in_article:
         return True
-    if name in ("html", "body", "main") or not attributes:
+    if name in ("html", "body", "main", "article") or not attributes:
         return False
     signs = " ".join(" ".join(x) for x in NAMED.findall(attributes))
     return not SIGNS.isdisjoint(part.lower() for part in WORD_PARTS.findall(signs))
@@ -60,12 +62,12 @@ def _is_other(name: str, attributes: str, in_article: bool) -> bool:
 
 def tokens(html: str) -> Iterator[Token]:
     """The page's texts and tags in order; a text's kind is the block that it stands in, marked if it is a link."""
-    opened: list[tuple[str, bool, bool]] = [("", False, False)]  # name, in an article, no article text
+    opened: list[tuple[str, bool, tuple[Element, ...]]] = [("", False, ())]  # name, in an article, elements that speak against article text
     block, link, at = "", False, 0
     for tag in MARKUP.finditer(html):
         _, inside, other = opened[-1]
         if tag.start() > at:
-            yield f"{block} {'link' if link else 'word'}", html[at : tag.start()], inside, not other
+            yield f"{block} {'link' if link else 'word'}", html[at : tag.start()], inside, other
         at = tag.end()
         name = (tag["name"] or tag["name2"] or tag["raw"] or "").lower()
         if not name:
@@ -83,12 +85,28 @@ def tokens(html: str) -> Iterator[Token]:
                     del opened[i:]
                     break
         else:
-            gone = other or _is_other(name, tag["attributes"] or "", inside)
-            if name not in INLINE or gone:
-                opened.append((name, inside or name == "article" and not gone, gone))
-        yield f"<{name}>", "", inside or opened[-1][1], not other and not opened[-1][2]
+            found = _is_other(name, tag["attributes"] or "", inside)
+            if name not in INLINE or found:
+                # a form can hold a whole page
+                opened.append((name, inside or name == "article", (*other, (tag.start(), name in OTHER - {"form"} or name == "header")) if found else other))
+        yield f"<{name}>", "", inside or opened[-1][1], max(other, opened[-1][2], key=len)
     if at < len(html):
-        yield f"{block} {'link' if link else 'word'}", html[at:], opened[-1][1], not opened[-1][2]
+        yield f"{block} {'link' if link else 'word'}", html[at:], opened[-1][1], opened[-1][2]
+
+
+def penalties(found: list[Token]) -> dict[Element, float]:
+    """What each element takes from the score of its words: nothing if it holds most of the words in articles or, unless it surely is none, of the page."""
+    words, marked = Counter(), Counter()
+    total = in_articles = 0
+    for _, text, within, others in found:
+        count = len(text.split())
+        total, in_articles = total + count, in_articles + count * within
+        for element in others:
+            words[element] += count
+            marked[element] += count * within
+    # an element within the article holds words of it only
+    whole = {element for element in words if 2 * marked[element] > in_articles}
+    return {x: 0.0 if x in whole or not x[1] and 2 * n >= total else -inf if x[1] else 3 * log((n + 0.5) / (total - n + 0.5)) for x, n in words.items()}
 
 
 def weigh(pages: Iterator[str]) -> dict[str, float]:
@@ -97,7 +115,10 @@ def weigh(pages: Iterator[str]) -> dict[str, float]:
     for html in pages:
         found = list(tokens(html))
         if any(token[2] for token in found):
-            for kind, text, within, _ in filter(lambda token: token[3], found):
+            taken = penalties(found)
+            for kind, text, within, others in found:
+                if any(taken.get(x, -inf) for x in others):
+                    continue
                 (inside if within else outside)[kind] += len(text.split()) if text else kind[0] == "<"
     odds = {kind: log((inside[kind] + 0.5) / (outside[kind] + 0.5)) for kind in inside | outside}
     return {kind: min(value, -0.1) if kind[0] == "<" else value for kind, value in odds.items()}
@@ -106,6 +127,7 @@ def weigh(pages: Iterator[str]) -> dict[str, float]:
 def extract(html: str | None, weights: dict[str, float]) -> str:
     """The main text: blocks in page order, one a line, with character references decoded and white space made single spaces."""
     found = list(tokens(html or ""))
+    taken = penalties(found)
     marked = any(within for _, _, within, _ in found)
     blocks: list[tuple[str, float]] = []
     parts: list[str] = []
@@ -121,11 +143,13 @@ def extract(html: str | None, weights: dict[str, float]) -> str:
         score += tag
         parts.clear()
 
-    for kind, text, within, usable in found:
+    for kind, text, within, others in found:
         if text:
-            if usable and (within or not marked):
+            less = sum(taken[x] for x in others)
+            weight = weights.get(kind, 0.5 if kind.endswith("word") else -0.5) + less
+            if (weight > 0 or not less) and (within or not marked):
                 parts.append(unescape(text))
-                score += len(text.split()) * (1.0 if marked else weights.get(kind, 0.5 if kind.endswith("word") else -0.5))
+                score += len(text.split()) * (1.0 if marked else weight)
         elif kind[1:-1] not in INLINE:
             close(0.0 if marked else weights.get(kind, -0.5))
         elif kind == "<br>":

@@ -124,6 +124,15 @@ def test_main_text_within_a_wrapper_with_a_telling_class():
     assert main_text.extract(f"<body><form id=page><nav>Menu</nav>{inner}</form></body>", {}) == text
 
 
+def test_main_text_beside_teasers_that_are_articles():
+    text = "\n".join(" ".join(f"word{i}x{k}" for k in range(30)) for i in range(3))
+    inner = "".join(f"<p>{line}</p>" for line in text.split("\n"))
+    teasers = "<article><h3>Other news</h3><p>Read on</p></article>" * 3
+    weights = {"p word": 13.0, "<p>": -0.1}
+    assert main_text.extract(f"<body><div>{inner}</div><div>{teasers}</div></body>", weights) == text
+    assert main_text.extract(f"<body><p>Our town</p><article>{inner}</article><p>All rights reserved</p></body>", weights) == text
+
+
 def test_leaks_are_found_within_the_edit_budget(spark, documents):
     rng = random.Random(4)
     items = [sentence(rng, "en", 30) for _ in range(20)]

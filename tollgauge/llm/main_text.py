@@ -4,7 +4,8 @@ A page is read as a line of words and tags.  Words mostly score positive and
 tags negative; one pass finds the contiguous run with the largest sum.  The
 weights come from pages that mark their article with an <article> element:
 how much more often a kind of word or tag stands inside than outside.  Where
-a page has such an element itself, only that part of it is searched.  Menus,
+a page has such elements itself, their words score higher if they hold most of
+its text, and lower if they hold little of it, as teasers do.  Menus,
 footers and the like are left out.  A class that speaks against article text
 lowers the score of what the element holds, the more the less that is.
 """
@@ -128,7 +129,12 @@ def extract(html: str | None, weights: dict[str, float]) -> str:
     """The main text: blocks in page order, one a line, with character references decoded and white space made single spaces."""
     found = list(tokens(html or ""))
     taken = penalties(found)
-    marked = any(within for _, _, within, _ in found)
+    counts = Counter()
+    for _, text, within, others in found:
+        counts[within] += 0 if any(taken[x] for x in others) else len(text.split())
+    # from -1 to 1; at either end it outweighs all that the kinds of words say
+    share = max(-1.0, min(1.0, 3 * (counts[True] - counts[False]) / sum(counts.values()))) if counts[True] else 0.0
+    article = share * (1 + max(map(abs, weights.values()), default=0.5))
     blocks: list[tuple[str, float]] = []
     parts: list[str] = []
     score = 0.0
@@ -147,11 +153,11 @@ def extract(html: str | None, weights: dict[str, float]) -> str:
         if text:
             less = sum(taken[x] for x in others)
             weight = weights.get(kind, 0.5 if kind.endswith("word") else -0.5) + less
-            if (weight > 0 or not less) and (within or not marked):
+            if weight > 0 or not less:
                 parts.append(unescape(text))
-                score += len(text.split()) * (1.0 if marked else weight)
+                score += len(text.split()) * (weight + (article if within else -article))
         elif kind[1:-1] not in INLINE:
-            close(0.0 if marked else weights.get(kind, -0.5))
+            close(weights.get(kind, -0.5))
         elif kind == "<br>":
             parts.append(" ")
     close(0.0)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollgauge.llm import decontamination, language, main_text, quality, repeats, sharding, simhash, tokens, url_filters, vectors
+from tollgauge.llm import centroids, decontamination, language, main_text, neighbours, quality, repeats, sharding, simhash, tokens, url_filters, vectors
 
 from tollgauge.llm.components import small_batches, stored
 
@@ -105,3 +105,18 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     found = repeats.shared_passages(documents, min_words=50).select(F.inline(places)).distinct()
     keys = documents.select("doc_id", repeats.document_key("doc_id", "text").alias("key")).distinct()
     return found.join(keys, "key").select("doc_id", "begin", "end", "kept")
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's cluster of 8, its squared distance to the centroid, the sums of these distances, and a digest of the centroid."""
+    members, centres = centroids.cluster(_table(spark, folder, "embeddings"), size=64, scale=1024, clusters=8, rounds=10, seed=3)
+    total = centres.agg(F.sum("inertia").alias("inertia"))
+    digest = F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256")
+    known = centres.select("cluster", F.col("inertia").alias("cluster_inertia"), digest).crossJoin(F.broadcast(total))
+    return members.join(F.broadcast(known), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 vectors nearest to each one whose vec_id is divisible by 100."""
+    embeddings = _table(spark, folder, "embeddings")
+    return neighbours.nearest(embeddings, embeddings.where(F.col("vec_id") % 100 == 0), k=10)

@@ -1,21 +1,17 @@
 """Column expressions used across the layers.
 
 Everything here returns a ``Column`` built from Spark's built-in functions so
-that it stays inside whole-stage code generation.  The one exception is
-``fold_ascii``: Unicode compatibility decomposition has no built-in, so it is
-an Arrow-batched pandas UDF, applied only to catalog names (one row per
-published resource), never to traffic rows.
+that it stays inside whole-stage code generation.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+import sys
+import unicodedata
+from functools import cache, reduce
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import StringType
 
 # Whitespace that Python's str.strip() removes: Unicode White_Space plus the
 # ASCII information separators \x1c-\x1f.
@@ -54,23 +50,31 @@ PASSENGER_SYNONYMS = {"VEÍCULO PEQUENO": "PASSEIO", "VEICULO PEQUENO": "PASSEIO
 _FIELD = ';("(?:[^"]|"")*+"(?=;|$)|[^;]*)'
 
 
-def _fold_udf():
-    # Built inside a factory so that the function is shipped to Python
-    # workers by value and does not need this package installed there.
-    def fold(names: pd.Series) -> pd.Series:
-        import unicodedata
+@cache
+def _ascii_letters() -> tuple[str, str, dict[str, str]]:
+    """Characters outside ASCII that decompose (NFKD) into one ASCII character, those characters, and what others give."""
+    found = {}
+    for point in range(0x80, sys.maxunicode + 1):
+        folded = unicodedata.normalize("NFKD", chr(point)).encode("ascii", "ignore").decode()
+        if folded and not 0xD800 <= point < 0xE000:
+            found[chr(point)] = folded
+    single = {letter: folded for letter, folded in found.items() if len(folded) == 1}
+    return "".join(single), "".join(single.values()), {letter: folded for letter, folded in found.items() if len(folded) > 1}
 
-        def one(text):
-            decomposed = unicodedata.normalize("NFKD", text)
-            return decomposed.encode("ascii", "ignore").decode("ascii").lower()
 
-        return names.map(one, na_action="ignore")
+def fold_ascii(c: Column | str) -> Column:
+    """NFKD-decompose, drop characters outside ASCII, lower-case; null stays null.
 
-    return pandas_udf(fold, StringType())
-
-
-# NFKD-decompose, drop characters outside ASCII, lower-case; null stays null.
-fold_ascii = _fold_udf()
+    Nearly all texts take one translation, from a table made of Python's
+    Unicode data.  Only those with a character that gives several, such as a
+    ligature, are looked up character by character first.
+    """
+    text = F.col(c) if isinstance(c, str) else c
+    letters, folded, several = _ascii_letters()
+    table = F.map_from_arrays(F.lit(list(several)), F.lit(list(several.values())))
+    spelt = F.array_join(F.transform(F.split(text, ""), lambda letter: F.coalesce(table[letter], letter)), "")
+    whole = F.when(text.rlike(f"[{''.join(several)}]"), spelt).otherwise(text)
+    return F.lower(F.regexp_replace(F.translate(whole, letters, folded), r"[^\x00-\x7F]", ""))
 
 
 def strip_edges(c: Column) -> Column:
@@ -195,10 +199,20 @@ def month_iso_text(text: Column) -> Column:
     )
 
 
-def month_from_iso(iso: Column) -> Column:
-    """First day of the month of a yyyy-M-d text; null for impossible dates or years outside 1677..2262."""
+def day_iso_text(text: Column) -> Column:
+    """Trimmed d/M/yyyy text rewritten as yyyy-M-d; else null, so also for a text without a day."""
+    return F.when(text.rlike(_DMY), F.regexp_replace(text, _DMY, "$3-$2-$1"))
+
+
+def date_from_iso(iso: Column) -> Column:
+    """The date of a yyyy-M-d text; null for impossible dates or years outside 1677..2262."""
     year = F.substring(iso, 1, 4).cast("int")
-    return F.trunc(F.when(year.between(1677, 2262), F.try_to_date(iso, "yyyy-M-d")), "month")
+    return F.when(year.between(1677, 2262), F.try_to_date(iso, "yyyy-M-d"))
+
+
+def month_from_iso(iso: Column) -> Column:
+    """First day of the month of a yyyy-M-d text; null where date_from_iso is."""
+    return F.trunc(date_from_iso(iso), "month")
 
 
 def parse_month(c: Column) -> Column:

@@ -4,10 +4,15 @@ Two facts and six dimensions.  Both facts are grouped aggregates of Silver,
 which Spark pre-aggregates map-side.  The dimensions are distinct values of
 the facts rather than of Silver: every Silver row lands in both facts, so the
 values are the same, and the facts are far smaller to scan.
+
+Each table can be built for many marts in one pass: the columns named by within
+say which mart a row belongs to, and every mart gets what it would have alone.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -68,26 +73,27 @@ def fill_labels(silver: DataFrame, label: str = NOT_INFORMED) -> DataFrame:
     return silver.na.fill(label, subset=LABEL_FIELDS)
 
 
-def monthly_traffic(silver: DataFrame) -> DataFrame:
+def monthly_traffic(silver: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Volume per month, plaza, operator, vehicle type and axle category."""
     return (
         fill_labels(silver)
-        .groupBy("mes_ano", "praca", "concessionaria", "tipo_de_veiculo", "categoria_eixo")
+        .groupBy(*within, "mes_ano", "praca", "concessionaria", "tipo_de_veiculo", "categoria_eixo")
         .agg(F.sum("volume_total").cast("decimal(18,2)").alias("volume_total"))
     )
 
 
-def traffic_fact(silver: DataFrame) -> DataFrame:
+def traffic_fact(silver: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """fato_trafego: monthly volume with daily average, wear factor and plaza-month share.
 
     The share is the row's volume over its plaza-month total.  A plaza-month
     has at most one row per operator, vehicle type and axle category, so the
     window partitions are small even for the busiest plaza.
     """
-    agg = monthly_traffic(silver)
+    agg = monthly_traffic(silver, within)
     days = days_in_month(F.col("mes_ano"))
-    plaza_month = Window.partitionBy("mes_ano", "praca")
+    plaza_month = Window.partitionBy(*within, "mes_ano", "praca")
     return agg.select(
+        *within,
         date_key(F.col("mes_ano")).alias("id_tempo"),
         F.col("praca").alias("id_praca"),
         F.col("concessionaria").alias("id_concessionaria"),
@@ -101,7 +107,7 @@ def traffic_fact(silver: DataFrame) -> DataFrame:
     )
 
 
-def operational_fact(silver: DataFrame) -> DataFrame:
+def operational_fact(silver: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """fato_operacional: monthly volume per plaza, payment type and direction.
 
     Plazas are identified by name alone, so same-named plazas of different
@@ -109,9 +115,10 @@ def operational_fact(silver: DataFrame) -> DataFrame:
     """
     return (
         fill_labels(silver)
-        .groupBy("mes_ano", "praca", "tipo_cobranca", "sentido")
+        .groupBy(*within, "mes_ano", "praca", "tipo_cobranca", "sentido")
         .agg(F.sum("volume_total").cast("decimal(18,2)").alias("volume_total"))
         .select(
+            *within,
             date_key(F.col("mes_ano")).alias("id_tempo"),
             F.col("praca").alias("id_praca"),
             F.col("tipo_cobranca").alias("id_cobranca"),
@@ -121,13 +128,14 @@ def operational_fact(silver: DataFrame) -> DataFrame:
     )
 
 
-def time_dimension(operational: DataFrame) -> DataFrame:
+def time_dimension(operational: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """dim_tempo: the months present, with calendar parts and sort key."""
     month = F.to_date("id_tempo")
     return (
-        operational.select("id_tempo")
+        operational.select(*within, "id_tempo")
         .distinct()
         .select(
+            *within,
             month.alias("mes_ano"),
             "id_tempo",
             F.year(month).alias("ano"),
@@ -139,12 +147,12 @@ def time_dimension(operational: DataFrame) -> DataFrame:
     )
 
 
-def label_dimension(fact: DataFrame, key: str, name: str) -> DataFrame:
+def label_dimension(fact: DataFrame, key: str, name: str, within: Sequence[str] = ()) -> DataFrame:
     """A dimension of distinct label values keyed by the value itself."""
-    return fact.select(F.col(key).alias(name)).distinct().select(name, F.col(name).alias(key))
+    return fact.select(*within, F.col(key).alias(name)).distinct().select(*within, name, F.col(name).alias(key))
 
 
-def vehicle_dimension(traffic: DataFrame) -> DataFrame:
+def vehicle_dimension(traffic: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """dim_veiculo: distinct (vehicle type, axle category) with key and weight class.
 
     The vehicle type is recovered from the key by cutting the final
@@ -153,9 +161,10 @@ def vehicle_dimension(traffic: DataFrame) -> DataFrame:
     suffix = F.length(F.col("categoria_eixo").cast("string")) + 1
     kind = F.left(F.col("id_veiculo"), F.length("id_veiculo") - suffix)
     return (
-        traffic.select("id_veiculo", "categoria_eixo")
+        traffic.select(*within, "id_veiculo", "categoria_eixo")
         .distinct()
         .select(
+            *within,
             kind.alias("tipo_de_veiculo"),
             "categoria_eixo",
             "id_veiculo",
@@ -164,15 +173,15 @@ def vehicle_dimension(traffic: DataFrame) -> DataFrame:
     )
 
 
-def dimensions(traffic: DataFrame, operational: DataFrame) -> dict[str, DataFrame]:
+def dimensions(traffic: DataFrame, operational: DataFrame, within: Sequence[str] = ()) -> dict[str, DataFrame]:
     """The six dimensions, derived from the two facts."""
     return {
-        "dim_tempo": time_dimension(operational),
-        "dim_praca": label_dimension(operational, "id_praca", "praca"),
-        "dim_concessionaria": label_dimension(traffic, "id_concessionaria", "concessionaria"),
-        "dim_veiculo": vehicle_dimension(traffic),
-        "dim_cobranca": label_dimension(operational, "id_cobranca", "tipo_cobranca"),
-        "dim_sentido": label_dimension(operational, "id_sentido", "sentido"),
+        "dim_tempo": time_dimension(operational, within),
+        "dim_praca": label_dimension(operational, "id_praca", "praca", within),
+        "dim_concessionaria": label_dimension(traffic, "id_concessionaria", "concessionaria", within),
+        "dim_veiculo": vehicle_dimension(traffic, within),
+        "dim_cobranca": label_dimension(operational, "id_cobranca", "tipo_cobranca", within),
+        "dim_sentido": label_dimension(operational, "id_sentido", "sentido", within),
     }
 
 

@@ -27,7 +27,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tollgauge.functions.columns import ratio
+from tollgauge.functions.columns import fold_ascii, ratio
 from tollgauge.functions.joins import with_rank, with_shares
 from tollgauge.sources.warehouse import settled
 
@@ -293,6 +293,55 @@ def criticality_by_operator_year(gold, high=HIGH_PRESSURE, watch=WATCH) -> DataF
     )
 
 
+def criticality_by_year(gold, high=HIGH_PRESSURE, watch=WATCH) -> DataFrame:
+    """The index and class of every plaza within each year, as if that were the selection."""
+    p = plaza_pressure(traffic_star(gold), ["ano"])
+    return p.select("ano", "id_praca", "indice_normalizado", category(F.col("indice_normalizado"), high, watch).alias("categoria_gargalo"))
+
+
+def emerging_bottlenecks(gold, high=HIGH_PRESSURE, watch=WATCH) -> DataFrame:
+    """Plazas whose class is more critical than in the year before, with both years' index and class."""
+    now = criticality_by_year(gold, high, watch).where(F.col("indice_normalizado").isNotNull())
+    years = Window.partitionBy("id_praca").orderBy("ano")
+    before = {name: F.lag(name).over(years) for name in ("ano", "indice_normalizado", "categoria_gargalo")}
+    compared = now.select(
+        "id_praca", "ano", before["ano"].alias("_year"), before["indice_normalizado"].alias("indice_anterior"), "indice_normalizado",
+        before["categoria_gargalo"].alias("categoria_anterior"), "categoria_gargalo",
+    )
+    worse = category_order(F.col("categoria_gargalo")) < category_order(F.col("categoria_anterior"))
+    return compared.where((F.col("_year") == F.col("ano") - 1) & worse).drop("_year")
+
+
+def automatic_payment_gaps(gold, high=HIGH_PRESSURE, watch=WATCH) -> DataFrame:
+    """Per plaza and year, the share of automatic payment beside the plaza's criticality in that year."""
+    automatic = fold_ascii("id_cobranca") == "automatica"
+    payments = gold["fato_operacional"].join(gold["dim_tempo"].select("id_tempo", "ano"), "id_tempo").groupBy("ano", "id_praca").agg(
+        volume().alias(_V), F.coalesce(F.sum(F.when(automatic, F.col(_V))), F.lit(0)).cast(_SUM).alias("volume_automatico")
+    )
+    return payments.withColumn("pct_automatico", ratio(F.col("volume_automatico"), F.col(_V))).join(criticality_by_year(gold, high, watch), ["ano", "id_praca"], "left")
+
+
+def heavy_share_monitor(gold) -> DataFrame:
+    """Per plaza and month, the heavy share of the twelve months up to it, and of the twelve before those.
+
+    The windows are ranges of calendar months, so a month without rows adds
+    nothing and doesn't lengthen them.  A window without volume has no share.
+    """
+    monthly = traffic_star(gold).groupBy("id_praca", "id_tempo").agg(volume().alias("_v"), heavy_volume_sum().alias("_h"))
+    month = F.year(F.to_date("id_tempo")) * 12 + F.month(F.to_date("id_tempo"))
+    months = Window.partitionBy("id_praca").orderBy("_month")
+    last, previous = months.rangeBetween(-11, 0), months.rangeBetween(-23, -12)
+    sums = monthly.withColumn("_month", month).select(
+        "id_praca",
+        "id_tempo",
+        F.sum("_v").over(last).cast(_SUM).alias("volume_12m"),
+        F.sum("_h").over(last).cast(_SUM).alias("volume_pesado_12m"),
+        ratio(F.sum("_h").over(previous), F.sum("_v").over(previous)).alias("pct_pesados_anterior"),
+    )
+    share = ratio(F.col("volume_pesado_12m"), F.col("volume_12m"))
+    return sums.select("id_praca", "id_tempo", "volume_12m", "volume_pesado_12m", share.alias("pct_pesados_12m"), "pct_pesados_anterior")
+
+
 # --- report tables --------------------------------------------------------
 
 

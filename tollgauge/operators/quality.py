@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tollgauge.functions.columns import SILVER_KEY
+from tollgauge.functions.columns import LABEL_FIELDS, SILVER_KEY, fold_ascii
 from tollgauge.operators.silver import standardize, with_valid_keys
 
 # A plain number as written by a machine: optional sign, digits, optional
@@ -153,6 +153,19 @@ def orphan_keys(gold: dict[str, DataFrame], fact_keys: dict[str, list[tuple[str,
     return out
 
 
+def label_spelling_groups(silver: DataFrame) -> DataFrame:
+    """Labels of a column that are equal but for accents, spaces and punctuation, with their rows and volume.
+
+    forma is what they have in common: the letters a to z and digits.  Rows are
+    added up by label before anything is folded.
+    """
+    labels = silver.unpivot(["volume_total"], LABEL_FIELDS, "coluna", "rotulo").where("rotulo is not null")
+    totals = labels.groupBy("coluna", "rotulo").agg(F.count("*").alias("linhas"), F.sum("volume_total").cast("decimal(38,2)").alias("volume_total"))
+    folded = totals.withColumn("forma", F.regexp_replace(fold_ascii("rotulo"), "[^a-z0-9]", "")).where("forma <> ''")
+    shared = folded.groupBy("coluna", "forma").agg(F.count("*").alias("_labels")).where("_labels > 1")
+    return folded.join(shared, ["coluna", "forma"]).select("coluna", "forma", "rotulo", "linhas", "volume_total")
+
+
 def first_rows(df: DataFrame, order: list[Column | str], n: int = 1000) -> DataFrame:
     """The first n rows by an explicit order (a top-k, planned without a full sort)."""
     return df.orderBy(*order).limit(n)

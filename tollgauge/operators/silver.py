@@ -15,6 +15,8 @@ from tollgauge.functions.columns import (
     PASSENGER_SYNONYMS,
     SILVER_KEY,
     br_number_text,
+    date_from_iso,
+    day_iso_text,
     first_digits,
     int_from_digits,
     map_synonyms,
@@ -28,11 +30,12 @@ from tollgauge.functions.columns import (
 SILVER_COLUMNS = SILVER_KEY + ["volume_total"]
 
 
-def standardize(bronze: DataFrame, keep_unknown_axles: bool = False, keep: list[str] | None = None) -> DataFrame:
+def standardize(bronze: DataFrame, keep_unknown_axles: bool = False, keep: list[str] | None = None, days: bool = False) -> DataFrame:
     """Labels trimmed and upper-cased, synonyms mapped, numbers and months typed.
 
     With keep_unknown_axles an axle category without digits becomes 0 instead
-    of null.  Columns in keep are carried along unchanged.
+    of null.  Columns in keep are carried along unchanged.  With days, mes_ano
+    is the date itself, and null where the text states no day.
 
     The work is split into three projections, each reading the previous
     one's columns: trimmed texts first, then rewritten texts, then typed
@@ -50,7 +53,7 @@ def standardize(bronze: DataFrame, keep_unknown_axles: bool = False, keep: list[
     rewritten = trimmed.select(
         *[c for c in LABEL_FIELDS if c != "tipo_de_veiculo"],
         map_synonyms(F.col("tipo_de_veiculo"), PASSENGER_SYNONYMS).alias("tipo_de_veiculo"),
-        month_iso_text(F.col("_month")).alias("_month"),
+        (day_iso_text if days else month_iso_text)(F.col("_month")).alias("_month"),
         "_axles",
         "_volume",
         *carried,
@@ -60,7 +63,7 @@ def standardize(bronze: DataFrame, keep_unknown_axles: bool = False, keep: list[
         axles = F.coalesce(axles, F.lit(0))
     typed = {
         **{c: F.col(c) for c in LABEL_FIELDS},
-        "mes_ano": month_from_iso(F.col("_month")),
+        "mes_ano": (date_from_iso if days else month_from_iso)(F.col("_month")),
         "categoria_eixo": axles,
         "volume_total": number_from_text(F.col("_volume")),
     }
@@ -96,6 +99,21 @@ def silver(bronze: DataFrame, keep_unknown_axles: bool = False) -> DataFrame:
     return consolidate(standardize(bronze, keep_unknown_axles))
 
 
+def conformed(table: DataFrame) -> DataFrame:
+    """A Silver table made elsewhere, brought to this library's columns and types.
+
+    Further columns, such as a stray row index, are dropped, and a missing axle
+    category is read as 0.  A volume or month that can't be read as such is an
+    error, as is a missing column.
+    """
+    lacking = [name for name in SILVER_COLUMNS if name not in table.columns]
+    if lacking:
+        raise ValueError(f"the Silver table lacks {', '.join(lacking)}")
+    types = {"mes_ano": "date", "categoria_eixo": "int", "volume_total": "decimal(18,2)"}
+    typed = table.select(*[F.col(name).cast(types.get(name, "string")).alias(name) for name in SILVER_COLUMNS])
+    return typed.fillna(0, ["categoria_eixo"])
+
+
 def conflict_groups(bronze: DataFrame, keep_unknown_axles: bool = False) -> DataFrame:
     """Keys whose rows carry more than one distinct non-null volume."""
     return (

@@ -24,7 +24,7 @@ from tollgauge.operators import gold as gold_ops
 from tollgauge.operators import quality
 from tollgauge.operators import silver as silver_ops
 from tollgauge.sources.catalog import file_manifest, resource_log
-from tollgauge.sources.landing import accepted_files, file_quarantine, read_landed_folder, read_table
+from tollgauge.sources.landing import accepted_files, file_quarantine, landed_in, read_landed_files, read_table
 from tollgauge.sources.warehouse import default_root, read_back, table_exists, table_path, write_report, write_table
 
 DUPLICATE_REPORT_ROWS = 1000
@@ -55,8 +55,11 @@ class TrafficSources:
 
     @classmethod
     def from_landing_folder(cls, catalog: DataFrame, folder: str) -> TrafficSources:
-        """The landed files themselves as the source, instead of tables about them."""
-        return cls(catalog, *read_landed_folder(catalog.sparkSession, folder))
+        """The landed Latin-1 files themselves as the source, instead of tables about them; only chosen files are read."""
+        spark = catalog.sparkSession
+        manifest, landed = per_year(file_manifest(catalog)), landed_in(spark, folder)
+        chosen = landed.join(F.broadcast(manifest), F.col("file_name") == F.col("arquivo_origem"), "left_semi")
+        return cls(catalog, landed, read_landed_files(spark, folder, sorted(row["file_name"] for row in chosen.collect())))
 
     @cached_property
     def _manifest(self) -> DataFrame:
@@ -207,6 +210,13 @@ def full_refresh(spark: SparkSession, src: TrafficSources, root: str) -> DataFra
     )
 
 
+def stored_silver(spark: SparkSession, src: TrafficSources, keep_unknown_axles: bool = False) -> DataFrame:
+    """Silver from the raw lines, written to a new folder and read back."""
+    root = default_root(spark, "silver")
+    write_table(silver_ops.silver(src.header_free(), keep_unknown_axles), root, "silver")
+    return read_back(spark, root, "silver")
+
+
 def gold_from_sources(spark: SparkSession, src: TrafficSources, keep_unknown_axles: bool = False) -> dict[str, DataFrame]:
     """The eight Gold tables as lazy plans over a Silver table that is written for them.
 
@@ -215,9 +225,7 @@ def gold_from_sources(spark: SparkSession, src: TrafficSources, keep_unknown_axl
     report uses.  A pipeline that serves many reports writes all layers with
     full_refresh and reads them back instead.
     """
-    root = default_root(spark, "silver")
-    write_table(silver_ops.silver(src.header_free(), keep_unknown_axles), root, "silver")
-    return gold_ops.gold_tables(read_back(spark, root, "silver"))
+    return gold_ops.gold_tables(stored_silver(spark, src, keep_unknown_axles))
 
 
 def bronze_append(spark: SparkSession, src: TrafficSources, root: str, name: str = "bronze") -> DataFrame:

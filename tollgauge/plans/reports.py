@@ -13,13 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollgauge.operators import analytics
+from tollgauge.operators import analytics, backfill, daily
 from tollgauge.operators import bronze as bronze_ops
 from tollgauge.operators import gold as gold_ops
 from tollgauge.operators import measures as M
 from tollgauge.operators import quality
 from tollgauge.operators import silver as silver_ops
-from tollgauge.plans import layers
+from tollgauge.plans import layers, marts
 from tollgauge.plans.layers import TrafficSources
 from tollgauge.sources import catalog as cat
 from tollgauge.sources import landing
@@ -87,6 +87,11 @@ def landed_file_profile(spark, root):
     return landing.landed_file_profile(s.landed, s.lines)
 
 
+def catalog_document_intake(spark, folder):
+    """What the JSON catalog documents in folder list, with broken ones marked and the files that each would have loaded."""
+    return cat.document_intake(settled(cat.read_documents(spark, folder), "catalog_documents"))
+
+
 # --- layers ---------------------------------------------------------------
 
 
@@ -94,6 +99,20 @@ def bronze_layer(spark, root):
     return layers.bronze_layer(spark, _src(spark, root), default_root(spark, "bronze"))
 
 
+def landed_files_bronze(catalog, folder):
+    """Bronze, with its reports, from the landed Latin-1 files in folder."""
+    spark = catalog.sparkSession
+    return layers.bronze_layer(spark, TrafficSources.from_landing_folder(catalog, folder), default_root(spark, "bronze"))
+
+
+def catalog_backfill(spark, root):
+    """Silver by month as every collection of the catalog would have given it, beside the collection before."""
+    s = _src(spark, root)
+    files = settled(backfill.files_by_collection(s.catalog, s.landed, s.lines), "collected_files")
+    volumes = settled(backfill.file_volumes(s.lines, files), "file_volumes")
+    return backfill.monthly_history(files, volumes)
+
+
 def silver_layer(spark, root):
     out = default_root(spark, "silver")
     bronze = layers.bronze_layer(spark, _src(spark, root), out)
@@ -113,6 +132,21 @@ def gold_layer(spark, root):
     return layers.gold_layer(spark, silver, out)
 
 
+def gold_from_supplied_silver(silver):
+    """The traffic fact of a Gold that is written from a Silver table made elsewhere."""
+    spark = silver.sparkSession
+    out = default_root(spark, "gold")
+    layers.gold_layer(spark, silver_ops.conformed(silver), out)
+    return read_back(spark, out, "fato_trafego")
+
+
+def operator_gold_marts(spark, root):
+    """A Gold for every operator; returns their operational facts with shares of the operator's year."""
+    out = default_root(spark, "marts")
+    marts.write_marts(layers.stored_silver(spark, _src(spark, root)), out)
+    return marts.operator_payments(spark, out)
+
+
 def full_refresh(spark, root):
     return layers.full_refresh(spark, _src(spark, root), default_root(spark, "full_refresh"))
 
@@ -310,6 +344,18 @@ def direction_share_by_plaza(spark, root):
     return M.direction_share_by_plaza(_gold(spark, root))
 
 
+def heavy_share_monitor(spark, root):
+    return M.heavy_share_monitor(_gold(spark, root))
+
+
+def emerging_bottlenecks(spark, root):
+    return M.emerging_bottlenecks(_gold(spark, root))
+
+
+def automatic_payment_gaps(spark, root):
+    return M.automatic_payment_gaps(_gold(spark, root))
+
+
 def yearly_growth_by_operator(spark, root):
     return M.yearly_growth_by_operator(_gold(spark, root))
 
@@ -372,6 +418,16 @@ def raw_value_cardinality(spark, root):
     return quality.raw_value_cardinality(_bronze(spark, root))
 
 
+def label_spelling_groups(spark, root):
+    return quality.label_spelling_groups(layers.stored_silver(spark, _src(spark, root)))
+
+
+def daily_monthly_reconciliation(spark, root):
+    s = _src(spark, root)
+    counts = settled(daily.daily_volumes(s.landed, s.lines), "daily_volumes")
+    return daily.daily_monthly_reconciliation(counts, layers.stored_silver(spark, s))
+
+
 def conflict_groups(spark, root):
     return silver_ops.conflict_groups(_bronze(spark, root))
 

@@ -9,7 +9,7 @@ trip.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tollgauge.functions.columns import extract_year, file_slug, fold_ascii, resource_kind
@@ -61,14 +61,15 @@ def resource_log(catalog: DataFrame) -> DataFrame:
     )
 
 
+def dated_csv(resources: DataFrame) -> DataFrame:
+    """The CSV resources whose folded name carries a 20xx year, with the columns folded and ano."""
+    folded = resources.withColumn("folded", fold_ascii("name"))
+    return folded.where(F.lower("format") == "csv").withColumn("ano", extract_year(F.col("folded"))).where(F.col("ano").isNotNull())
+
+
 def csv_candidates(catalog: DataFrame) -> DataFrame:
-    """CSV resources of the latest catalog whose folded name carries a 20xx year."""
-    res = flatten_resources(latest_snapshot(catalog)).withColumn("folded", fold_ascii("name"))
-    return (
-        res.where(F.lower("format") == "csv")
-        .withColumn("ano", extract_year(F.col("folded")))
-        .where(F.col("ano").isNotNull())
-    )
+    """The dated CSV resources of the latest catalog."""
+    return dated_csv(flatten_resources(latest_snapshot(catalog)))
 
 
 def csv_candidates_by_year(catalog: DataFrame) -> DataFrame:
@@ -86,20 +87,26 @@ def csv_candidates_by_year(catalog: DataFrame) -> DataFrame:
     )
 
 
-def file_manifest(catalog: DataFrame, min_year: int = MIN_YEAR) -> DataFrame:
-    """One file per year from min_year: first consolidated, else first plain file."""
+def chosen_files(resources: DataFrame, catalog_key: str, min_year: int = MIN_YEAR) -> DataFrame:
+    """The files that each catalog would have loaded: per year the first consolidated one, else the first plain one.
+
+    resources may hold many catalogs, told apart by the column catalog_key;
+    each is judged by itself.  Years before min_year or with daily files only
+    have no row.
+    """
     cand = (
-        csv_candidates(catalog)
+        dated_csv(resources)
         .where(F.col("ano") >= min_year)
         .withColumn("tipo", resource_kind(F.col("folded")))
         .where(F.col("tipo") != "diario")
     )
     priority = F.when(F.col("tipo") == "consolidado", 0).otherwise(1)
-    w = Window.partitionBy("ano").orderBy(priority, F.col("pos"))
+    w = Window.partitionBy(catalog_key, "ano").orderBy(priority, F.col("pos"))
     return (
         cand.withColumn("_r", F.row_number().over(w))
         .where("_r = 1")
         .select(
+            catalog_key,
             "ano",
             "pos",
             F.col("name").alias("nome_original"),
@@ -107,7 +114,46 @@ def file_manifest(catalog: DataFrame, min_year: int = MIN_YEAR) -> DataFrame:
             "url",
             file_slug(F.col("folded")).alias("arquivo_origem"),
         )
-        .orderBy("ano")
+    )
+
+
+def file_manifest(catalog: DataFrame, min_year: int = MIN_YEAR) -> DataFrame:
+    """The chosen file of each year from min_year in the latest catalog."""
+    return chosen_files(flatten_resources(latest_snapshot(catalog)), "snapshot_id", min_year).drop("snapshot_id").orderBy("ano")
+
+
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """(documento, valido, pos, name, format, url): the resources listed by the JSON catalog documents in folder.
+
+    A document is one JSON object with a list at result.resources.  One that is
+    cut short, goes on after the object or lacks the list gives a single row
+    with valido false; an empty list gives none.  Fields that a resource lacks
+    are null, and further ones don't matter.
+    """
+    texts = spark.read.text(folder, wholetext=True).select(F.col("_metadata.file_name").alias("documento"), "value")
+    # in brackets, anything but white space after the object is an error too
+    parsed = texts.select("documento", F.try_parse_json(F.concat(F.lit("["), "value", F.lit("]"))).alias("document"))
+    alone = F.size(F.try_variant_get("document", "$", "array<variant>")) == 1
+    listed = F.try_variant_get("document", "$[0].result.resources", "array<struct<name: string, format: string, url: string>>")
+    found = parsed.select("documento", F.when(alone, listed).alias("resources"))
+    whole = found.where("resources is not null").select("documento", F.lit(True).alias("valido"), F.posexplode("resources").alias("pos", "resource"))
+    broken = found.where("resources is null").select("documento", F.lit(False).alias("valido"))
+    return whole.select("documento", "valido", "pos", "resource.*").unionByName(broken, allowMissingColumns=True)
+
+
+def document_intake(resources: DataFrame) -> DataFrame:
+    """The resources of read_documents with their folded names, and escolhido for those that the document alone would have loaded."""
+    picked = chosen_files(resources.where("valido"), "documento").select("documento", "pos", F.lit(True).alias("picked"))
+    found = resources.join(picked, ["documento", "pos"], "left")
+    return found.select(
+        "documento",
+        "valido",
+        "pos",
+        F.col("name").alias("nome_original"),
+        fold_ascii("name").alias("nome_normalizado"),
+        F.col("format").alias("formato"),
+        "url",
+        F.when(F.col("valido"), F.coalesce("picked", F.lit(False))).alias("escolhido"),
     )
 
 

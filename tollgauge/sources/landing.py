@@ -8,6 +8,8 @@ splits lines into the eight positional fields.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,22 +24,39 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def read_landed_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The tables landed_files and traffic_lines from a folder of Latin-1 text files.
+def landed_in(spark: SparkSession, folder: str) -> DataFrame:
+    """(file_name, landed_at) of the files in folder, empty ones included; their contents aren't read."""
+    files = spark.read.format("binaryFile").load(folder)
+    return files.select(F.element_at(F.split("path", "/"), -1).alias("file_name"), F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"))
+
 
-    Empty files count as landed.  line_no rises along each file, with gaps,
-    because Spark numbers the parts of a file in their order.
+def read_landed_files(spark: SparkSession, folder: str, names: list[str]) -> DataFrame:
+    """(file_name, line_no, line) of the named files in folder, which are Latin-1 text.
+
+    line_no rises along each file, with gaps, because Spark numbers the parts of a file in their order.
     """
-    files = spark.read.format("binaryFile").load(folder)
-    landed = files.select(F.element_at(F.split("path", "/"), -1).alias("file_name"), F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"))
+    if not names:
+        return spark.createDataFrame([], "file_name string, line_no long, line string")
+    paths = [f"{folder.rstrip('/')}/" + re.sub(r"([\\{}\[\]*?])", r"\\\1", name) for name in names]
     line = F.decode(F.col("value").cast("binary"), "ISO-8859-1")
-    lines = spark.read.text(folder).select(F.col("_metadata.file_name").alias("file_name"), F.monotonically_increasing_id().alias("line_no"), line.alias("line"))
-    return landed, lines
+    return spark.read.text(paths).select(F.col("_metadata.file_name").alias("file_name"), F.monotonically_increasing_id().alias("line_no"), line.alias("line"))
 
 
 def first_lines(lines: DataFrame) -> DataFrame:
-    """The lowest-line_no line of each file (a partial aggregate, no sort)."""
-    return lines.groupBy("file_name").agg(F.min_by("line", "line_no").alias("first_line"))
+    """(file_name, first_line): the lowest-line_no line of each file.
+
+    The smallest numbers are found first and joined back, one for each file, so that no text is sorted or shuffled.
+    """
+    first = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
+    found = lines.join(F.broadcast(first), ["file_name", "line_no"])
+    return found.select("file_name", F.col("line").alias("first_line")).dropDuplicates(["file_name"])
+
+
+def loadable(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The rows of files (file_name, ...) whose file has lines, the first one with all eight fields."""
+    wanted = F.broadcast(files.select("file_name").distinct())
+    firsts = first_lines(lines.join(wanted, "file_name", "left_semi"))
+    return files.join(firsts.where(field_count(F.col("first_line")) >= MIN_FIELDS), "file_name", "left_semi")
 
 
 def file_verdicts(manifest: DataFrame, landed: DataFrame, lines: DataFrame) -> DataFrame:

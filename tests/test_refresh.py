@@ -112,6 +112,7 @@ def test_bronze_from_latin_1_files(spark, tmp_path):
         "volume_2023.csv": [],
     })
     src = layers.TrafficSources.from_landing_folder(catalog(spark, "Volume 2021", "Volume 2022", "Volume 2023"), folder)
+    assert [(r.arquivo_origem, r.motivo) for r in src.quarantine().collect()] == [("volume_2023.csv", "vazio")]
     root = default_root(spark, "latin")
     rows = {(r.concessionaria, r.praca, r.volume_total, r.arquivo_origem) for r in layers.bronze_layer(spark, src, root).collect()}
     assert rows == {

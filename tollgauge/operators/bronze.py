@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollgauge.functions.columns import RAW_FIELDS, row_fingerprint
-from tollgauge.sources.landing import parse_lines, without_headers
+from tollgauge.sources.landing import data_lines, not_data, parse_lines
 
 LINEAGE = ["arquivo_origem", "arquivo_original"]
 BRONZE_COLUMNS = RAW_FIELDS + LINEAGE + ["linha_hash"]
@@ -35,7 +35,32 @@ def header_free_rows(lines: DataFrame, accepted: DataFrame) -> DataFrame:
     accepted has one row per loadable file (ano, file_name, arquivo_original).
     Columns: the eight raw fields, arquivo_origem, arquivo_original, ano, line_no.
     """
-    return parse_lines(without_headers(lines), accepted)
+    return parse_lines(data_lines(lines), accepted)
+
+
+def counted_tuples(lines: DataFrame, accepted: DataFrame) -> DataFrame:
+    """One row per distinct eight-field tuple of the accepted files' lines, with the number of its copies and its first one.
+
+    sem_dados is null for these.  One more row each counts the blank lines and
+    the headers, so that a single pass over the lines accounts for all of them.
+    The first copy is the one with the lowest line in the lowest year.  Both are
+    packed into one number (a year from 2000 on above 56 bits for the line),
+    which Spark combines map-side.
+    """
+    kind = not_data(F.col("line"))
+    marked = lines.select("file_name", "line_no", kind.alias("sem_dados"), F.when(kind.isNull(), F.col("line")).alias("line"))
+    place = F.shiftleft(F.col("ano").cast("long") - 2000, 56) + F.col("line_no")
+    rows = parse_lines(marked, accepted, ["sem_dados"])
+    return rows.groupBy("sem_dados", *RAW_FIELDS).agg(F.min(place).alias("_place"), F.count("*").alias("copias"))
+
+
+def with_first_copy(tuples: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Bronze from counted_tuples, with linha_origem, the line of arquivo_origem that it comes from, and copias."""
+    files = F.broadcast(accepted.select((F.col("ano") - 2000).cast("long").alias("_year"), F.col("file_name").alias("arquivo_origem"), "arquivo_original"))
+    placed = tuples.where("sem_dados is null").withColumn("_year", F.shiftright("_place", 56))
+    line = F.col("_place").bitwiseAND(F.lit((1 << 56) - 1)).alias("linha_origem")
+    # every year has its file; a left join keeps the tuples, and what is counted on them, in the plan when there are none
+    return placed.join(files, "_year", "left").select(*RAW_FIELDS, "arquivo_origem", "arquivo_original", row_fingerprint(RAW_FIELDS).alias("linha_hash"), line, "copias")
 
 
 def deduplicate(rows: DataFrame, accepted: DataFrame) -> DataFrame:
@@ -64,30 +89,17 @@ def bronze(lines: DataFrame, accepted: DataFrame) -> DataFrame:
     return deduplicate(header_free_rows(lines, accepted), accepted)
 
 
-def duplicate_rows(rows: DataFrame) -> DataFrame:
+def duplicate_rows(rows: DataFrame, repeated: DataFrame) -> DataFrame:
     """Second and later copies of a raw tuple, by (ano, line_no) order.
 
-    The first copy of each tuple is found with partial aggregates and joined
-    back, instead of a window over the tuple: a tuple repeated millions of
-    times is then split across tasks by adaptive skew-join handling rather
-    than sorted inside one task.  First the lowest year of each tuple, then
-    the lowest line within that year; both are fixed-width minimums.
+    rows are header_free_rows, repeated the rows of with_first_copy that have
+    more than one copy.  If those are few, as a stored table shows, they are
+    broadcast and the rows stay where they are.  Else a tuple repeated millions
+    of times is split across tasks by adaptive skew-join handling.
     """
-    first_year = rows.groupBy(*RAW_FIELDS).agg(F.min("ano").alias("_ano"))
-    in_first_year = rows.alias("r").join(
-        first_year.alias("f"), null_safe_equal("r", "f", RAW_FIELDS) & (F.col("r.ano") == F.col("f._ano")), "left_semi"
-    )
-    first_line = in_first_year.groupBy(*RAW_FIELDS, "ano").agg(F.min("line_no").alias("_line"))
-    cond = (
-        null_safe_equal("r", "f", RAW_FIELDS)
-        & (F.col("r.ano") == F.col("f.ano"))
-        & (F.col("r.line_no") == F.col("f._line"))
-    )
-    return (
-        rows.alias("r")
-        .join(first_line.alias("f"), cond, "left_anti")
-        .select(*RAW_FIELDS, "arquivo_origem", "line_no")
-    )
+    first = (F.col("r.arquivo_origem") == F.col("f.arquivo_origem")) & (F.col("r.line_no") == F.col("f.linha_origem"))
+    joined = rows.alias("r").join(repeated.alias("f"), null_safe_equal("r", "f", RAW_FIELDS))
+    return joined.where(~first).select("r.*").select(*RAW_FIELDS, "arquivo_origem", "line_no")
 
 
 def cross_file_duplicates(rows: DataFrame) -> DataFrame:

@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tollgauge.functions.columns import LABEL_FIELDS, SILVER_KEY, fold_ascii
-from tollgauge.operators.silver import standardize, with_valid_keys
+from tollgauge.functions.columns import LABEL_FIELDS, fold_ascii
 
 # A plain number as written by a machine: optional sign, digits, optional
 # '.' and digits, no spaces.  A comma makes the value text.
@@ -88,52 +87,17 @@ def raw_value_cardinality(df: DataFrame, rsd: float = 0.02) -> DataFrame:
     )
 
 
-def stage_audit(lines_in: DataFrame, header_free: DataFrame, bronze: DataFrame, keep_unknown_axles: bool = False) -> DataFrame:
-    """Row counts around each step from raw lines to Silver.
+def stage_audit(counts: DataFrame) -> DataFrame:
+    """Row counts around each step from raw lines to Silver, in order.
 
-    lines_in are the lines of the accepted files (blank ones included).  Each
-    step's rows_in is the previous step's rows_out, so the removed counts
-    reconcile from the first line read to the last Silver row.  The counts
-    are single-row aggregates run together in one job.
+    counts has ordem, etapa, rows_in and rows_out.  Where rows_in is null it is
+    the previous step's rows_out, so the removed counts reconcile from the first
+    line read to the last Silver row.
     """
-    valid = with_valid_keys(standardize(bronze, keep_unknown_axles))
-    keys = valid.groupBy(*SILVER_KEY).agg(F.max("volume_total").alias("volume_total"))
-    read = lines_in.agg(
-        F.lit(1).alias("ordem"),
-        F.lit("leitura").alias("etapa"),
-        F.count("*").cast("long").alias("rows_in"),
-        F.count_if(F.col("line") != "").cast("long").alias("rows_out"),
-    )
-    steps = [
-        ("cabecalhos", header_free),
-        ("deduplicacao", bronze),
-        ("chaves_nulas", valid),
-        ("consolidacao", keys),
-        ("invalidos", keys.where(F.col("volume_total").isNotNull())),
-    ]
-    counts = read
-    for i, (name, df) in enumerate(steps, start=2):
-        counts = counts.unionByName(
-            df.agg(
-                F.lit(i).alias("ordem"),
-                F.lit(name).alias("etapa"),
-                F.lit(None).cast("long").alias("rows_in"),
-                F.count("*").cast("long").alias("rows_out"),
-            )
-        )
     # Six rows: the window over all of them is trivially small.
     rows_in = F.coalesce(F.col("rows_in"), F.lag("rows_out").over(Window.orderBy("ordem")))
-    return (
-        counts.withColumn("rows_in", rows_in)
-        .select(
-            F.col("ordem").cast("int").alias("ordem"),
-            "etapa",
-            "rows_in",
-            "rows_out",
-            (F.col("rows_in") - F.col("rows_out")).alias("removed"),
-        )
-        .orderBy("ordem")
-    )
+    steps = counts.withColumn("rows_in", rows_in)
+    return steps.select("ordem", "etapa", "rows_in", "rows_out", (F.col("rows_in") - F.col("rows_out")).alias("removed")).orderBy("ordem")
 
 
 def orphan_keys(gold: dict[str, DataFrame], fact_keys: dict[str, list[tuple[str, str]]]) -> DataFrame:

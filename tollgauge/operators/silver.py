@@ -94,6 +94,12 @@ def consolidate(std: DataFrame) -> DataFrame:
     )
 
 
+def counted_keys(std: DataFrame) -> DataFrame:
+    """Each seven-column key with its largest volume and linhas, its valid rows; keys without any are kept, to be counted."""
+    valid = F.col("mes_ano").isNotNull() & F.col("categoria_eixo").isNotNull()
+    return std.groupBy(*SILVER_KEY).agg(F.max(valid_volume()).alias("volume_total"), F.count_if(valid).alias("linhas"))
+
+
 def silver(bronze: DataFrame, keep_unknown_axles: bool = False) -> DataFrame:
     """The Silver table from Bronze."""
     return consolidate(standardize(bronze, keep_unknown_axles))

@@ -14,18 +14,18 @@ import uuid
 from collections.abc import Callable
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tollgauge.functions.columns import date_key
+from tollgauge.functions.columns import RAW_FIELDS, date_key
 from tollgauge.functions.joins import per_year
 from tollgauge.operators import bronze as bronze_ops
 from tollgauge.operators import gold as gold_ops
 from tollgauge.operators import quality
 from tollgauge.operators import silver as silver_ops
 from tollgauge.sources.catalog import file_manifest, resource_log
-from tollgauge.sources.landing import accepted_files, file_quarantine, landed_in, read_landed_files, read_table
-from tollgauge.sources.warehouse import default_root, read_back, table_exists, table_path, write_report, write_table
+from tollgauge.sources.landing import BLANK, HEADER, accepted, file_verdicts, landed_in, read_landed_files, read_table, rejected
+from tollgauge.sources.warehouse import default_root, read_back, settled, table_exists, table_path, write_report, write_table
 
 DUPLICATE_REPORT_ROWS = 1000
 
@@ -66,8 +66,8 @@ class TrafficSources:
         return per_year(file_manifest(self.catalog))
 
     @cached_property
-    def _accepted(self) -> DataFrame:
-        return per_year(accepted_files(self._manifest, self.landed, self.lines))
+    def _verdicts(self) -> DataFrame:
+        return per_year(file_verdicts(self._manifest, self.landed, self.lines))
 
     def manifest(self) -> DataFrame:
         """The chosen file of each year."""
@@ -75,11 +75,11 @@ class TrafficSources:
 
     def accepted(self) -> DataFrame:
         """Loadable chosen files: ano, file_name, arquivo_original."""
-        return self._accepted
+        return accepted(self._verdicts)
 
-    def accepted_lines(self) -> DataFrame:
-        """Raw lines of the accepted files, blank ones included."""
-        return self.lines.join(F.broadcast(self.accepted().select("file_name")), "file_name", "left_semi")
+    def quarantine(self) -> DataFrame:
+        """Chosen files that cannot be loaded, with the reason."""
+        return rejected(self._verdicts)
 
     def header_free(self) -> DataFrame:
         return bronze_ops.header_free_rows(self.lines, self.accepted())
@@ -88,6 +88,43 @@ class TrafficSources:
         return bronze_ops.bronze(self.lines, self.accepted())
 
 
+def _observed_write(df: DataFrame, counts: dict[str, Column], finish: Callable[[DataFrame], DataFrame], root: str, name: str) -> dict[str, int]:
+    """Store finish(df) as a table; returns counts over the rows of df, taken while they are written.
+
+    df must come straight from an aggregate.  Its rows are then counted by the
+    tasks that write, each of which counts once, even if a lost executor makes
+    Spark repeat earlier ones.
+    """
+    metrics = Observation()
+    write_table(finish(df.observe(metrics, *[F.coalesce(count, F.lit(0)).alias(key) for key, count in counts.items()])), root, name)
+    return {key: metrics.get.get(key, 0) for key in counts}
+
+
+def _write_steps(spark: SparkSession, steps: list[tuple], root: str, name: str) -> None:
+    write_table(spark.createDataFrame(steps, "ordem int, etapa string, rows_in long, rows_out long"), root, f"{name}_steps")
+
+
+def write_bronze(spark: SparkSession, src: TrafficSources, root: str) -> DataFrame:
+    """Write Bronze in one pass over the lines, with the row counts of its steps; returns it as stored.
+
+    The stored table also has linha_origem, the line that a row comes from, and
+    copias, how often it stands in the accepted files.
+    """
+    copies, kind = F.col("copias"), F.col("sem_dados")
+    counts = {
+        "read": F.sum(copies),
+        "blank": F.sum(F.when(kind == BLANK, copies)),
+        "headers": F.sum(F.when(kind == HEADER, copies)),
+        "distinct": F.count_if(kind.isNull()),
+    }
+    tuples = bronze_ops.counted_tuples(src.lines, src.accepted())
+    n = _observed_write(tuples, counts, lambda df: bronze_ops.with_first_copy(df, src.accepted()), root, "bronze")
+    filled = n["read"] - n["blank"]
+    steps = [(1, "leitura", n["read"], filled), (2, "cabecalhos", None, filled - n["headers"]), (3, "deduplicacao", None, n["distinct"])]
+    _write_steps(spark, steps, root, "bronze")
+    return read_back(spark, root, "bronze")
+
+
 def bronze_layer(spark: SparkSession, src: TrafficSources, root: str) -> DataFrame:
     """Select files, load, drop headers, deduplicate; write Bronze and its reports.
 
@@ -96,16 +133,33 @@ def bronze_layer(spark: SparkSession, src: TrafficSources, root: str) -> DataFra
     Returns Bronze as stored.
     """
     write_report(resource_log(src.catalog), root, "resource_log")
-    write_report(file_quarantine(src.manifest(), src.landed, src.lines), root, "file_quarantine")
-    rows = src.header_free()
-    write_table(bronze_ops.deduplicate(rows, src.accepted()), root, "bronze")
-    stored = read_back(spark, root, "bronze")
-    write_report(quality.null_profile(stored), root, "bronze_null_profile")
-    copies = bronze_ops.duplicate_rows(rows)
-    write_report(
-        quality.first_rows(copies, ["arquivo_origem", "line_no"], DUPLICATE_REPORT_ROWS), root, "bronze_duplicate_rows"
-    )
-    return stored
+    write_report(src.quarantine(), root, "file_quarantine")
+    stored = write_bronze(spark, src, root)
+    bronze = stored.select(*bronze_ops.BRONZE_COLUMNS)
+    write_report(quality.null_profile(bronze), root, "bronze_null_profile")
+    write_report(quality.first_rows(duplicate_rows(src, stored), ["arquivo_origem", "line_no"], DUPLICATE_REPORT_ROWS), root, "bronze_duplicate_rows")
+    return bronze
+
+
+def duplicate_rows(src: TrafficSources, bronze: DataFrame) -> DataFrame:
+    """Second and later copies of raw rows, from Bronze as write_bronze stores it."""
+    repeated = settled(bronze.where("copias > 1").select(*RAW_FIELDS, "arquivo_origem", "linha_origem"), "repeated_rows")
+    return bronze_ops.duplicate_rows(src.header_free(), repeated)
+
+
+def write_silver(bronze: DataFrame, root: str, keep_unknown_axles: bool = False, name: str = "silver") -> DataFrame:
+    """Write Silver in one pass over Bronze, with the row counts of its steps; returns it as stored."""
+    spark, has_volume = bronze.sparkSession, F.col("volume_total").isNotNull()
+    counts = {"valid": F.sum("linhas"), "keys": F.count_if(F.col("linhas") > 0), "rows": F.count_if(has_volume)}
+    keys = silver_ops.counted_keys(silver_ops.standardize(bronze, keep_unknown_axles))
+    n = _observed_write(keys, counts, lambda df: df.where(has_volume).select(*silver_ops.SILVER_COLUMNS), root, name)
+    _write_steps(spark, [(4, "chaves_nulas", None, n["valid"]), (5, "consolidacao", None, n["keys"]), (6, "invalidos", None, n["rows"])], root, name)
+    return read_back(spark, root, name)
+
+
+def stage_audit(spark: SparkSession, root: str, silver: str = "silver") -> DataFrame:
+    """The row counts of each step, as noted when Bronze and Silver below root were written."""
+    return quality.stage_audit(read_back(spark, root, "bronze_steps").union(read_back(spark, root, f"{silver}_steps")))
 
 
 def silver_layer(
@@ -117,8 +171,7 @@ def silver_layer(
     returned; a duplicate raises instead of flowing into Gold.
     """
     write_table(silver_ops.conflict_groups(bronze, keep_unknown_axles), root, f"{name}_conflitos")
-    write_table(silver_ops.silver(bronze, keep_unknown_axles), root, name)
-    stored = read_back(spark, root, name)
+    stored = write_silver(bronze, root, keep_unknown_axles, name)
     check = silver_ops.key_check(stored).first()
     if check["duplicados"]:
         raise ValueError(f"{name}: {check['duplicados']} rows repeat a seven-column key")
@@ -196,12 +249,12 @@ def full_refresh(spark: SparkSession, src: TrafficSources, root: str) -> DataFra
     Also writes stage_audit.
     """
 
-    def bronze() -> None:
-        stored = bronze_layer(spark, src, root)
-        write_table(quality.stage_audit(src.accepted_lines(), src.header_free(), stored), root, "stage_audit")
+    def silver() -> None:
+        silver_layer(spark, read_back(spark, root, "bronze"), root)
+        write_table(stage_audit(spark, root), root, "stage_audit")
 
-    run = _layer_run(spark, root, "bronze", landed_state(src), bronze)
-    run = _layer_run(spark, root, "silver", run, lambda: silver_layer(spark, read_back(spark, root, "bronze"), root))
+    run = _layer_run(spark, root, "bronze", landed_state(src), lambda: bronze_layer(spark, src, root))
+    run = _layer_run(spark, root, "silver", run, silver)
     _layer_run(spark, root, "gold", run, lambda: gold_layer(spark, read_back(spark, root, "silver"), root))
     return (
         table_counts(spark, root, ["bronze"], "bronze")

@@ -74,8 +74,7 @@ def pending_files(spark, root):
 
 
 def file_quarantine(spark, root):
-    s = _src(spark, root)
-    return landing.file_quarantine(s.manifest(), s.landed, s.lines)
+    return _src(spark, root).quarantine()
 
 
 def catalog_changes(spark, root):
@@ -400,7 +399,8 @@ def bronze_null_profile(spark, root):
 
 def bronze_duplicate_rows(spark, root):
     """Second and later copies of raw rows; the first 1,000 are also written as comma-separated text."""
-    copies = settled(bronze_ops.duplicate_rows(_src(spark, root).header_free()), "duplicate_rows")
+    s = _src(spark, root)
+    copies = settled(layers.duplicate_rows(s, layers.write_bronze(spark, s, default_root(spark, "bronze"))), "duplicate_rows")
     first = quality.first_rows(copies, ["arquivo_origem", "line_no"], layers.DUPLICATE_REPORT_ROWS)
     write_report(first, default_root(spark, "duplicate_rows"), "bronze_duplicate_rows")
     return copies
@@ -437,8 +437,10 @@ def silver_key_check(spark, root):
 
 
 def stage_audit(spark, root):
-    s = _src(spark, root)
-    return quality.stage_audit(s.accepted_lines(), s.header_free(), s.bronze())
+    """Row counts of each step, taken while Bronze and Silver are written."""
+    out = default_root(spark, "audit")
+    layers.write_silver(layers.write_bronze(spark, _src(spark, root), out), out)
+    return layers.stage_audit(spark, out)
 
 
 def rejected_rows_quarantine(spark, root):

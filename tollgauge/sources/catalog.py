@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tollgauge.functions.columns import extract_year, file_slug, fold_ascii, resource_kind
+from tollgauge.sources.landing import landed_in
 
 MIN_YEAR = 2016
 
@@ -126,11 +127,12 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """(documento, valido, pos, name, format, url): the resources listed by the JSON catalog documents in folder.
 
     A document is one JSON object with a list at result.resources.  One that is
-    cut short, goes on after the object or lacks the list gives a single row
+    empty or cut short, goes on after the object or lacks the list gives a single row
     with valido false; an empty list gives none.  Fields that a resource lacks
     are null, and further ones don't matter.
     """
     texts = spark.read.text(folder, wholetext=True).select(F.col("_metadata.file_name").alias("documento"), "value")
+    texts = landed_in(spark, folder).select(F.col("file_name").alias("documento")).join(texts, "documento", "left")
     # in brackets, anything but white space after the object is an error too
     parsed = texts.select("documento", F.try_parse_json(F.concat(F.lit("["), "value", F.lit("]"))).alias("document"))
     alone = F.size(F.try_variant_get("document", "$", "array<variant>")) == 1

@@ -9,8 +9,9 @@ splits lines into the eight positional fields.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollgauge.functions.columns import RAW_FIELDS, field_count, first_field, raw_field, split_fields
@@ -18,6 +19,9 @@ from tollgauge.functions.columns import RAW_FIELDS, field_count, first_field, ra
 HEADER_TOKEN = "concessionaria"
 MIN_FIELDS = len(RAW_FIELDS)
 
+# Lines without data.
+BLANK, HEADER = "vazia", "cabecalho"
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one input table (a Parquet file or folder) below root."""
@@ -25,9 +29,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def landed_in(spark: SparkSession, folder: str) -> DataFrame:
-    """(file_name, landed_at) of the files in folder, empty ones included; their contents aren't read."""
-    files = spark.read.format("binaryFile").load(folder)
-    return files.select(F.element_at(F.split("path", "/"), -1).alias("file_name"), F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"))
+    """(file_name, landed_at) of the files in folder; Spark's readers pass over empty ones, so the folder itself is listed."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    listed = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+    found = [(file.getPath().getName(), file.getModificationTime()) for file in listed if file.isFile()]
+    return spark.createDataFrame(found, "file_name string, ms long").select("file_name", F.timestamp_millis("ms").cast("timestamp_ntz").alias("landed_at"))
 
 
 def read_landed_files(spark: SparkSession, folder: str, names: list[str]) -> DataFrame:
@@ -89,36 +95,27 @@ def file_verdicts(manifest: DataFrame, landed: DataFrame, lines: DataFrame) -> D
     )
 
 
-def file_quarantine(manifest: DataFrame, landed: DataFrame, lines: DataFrame) -> DataFrame:
-    """Chosen files that cannot be loaded, with the reason."""
-    return (
-        file_verdicts(manifest, landed, lines)
-        .where(F.col("motivo").isNotNull())
-        .select("ano", "arquivo_origem", "motivo", "n_campos")
-    )
+def rejected(verdicts: DataFrame) -> DataFrame:
+    """The chosen files that cannot be loaded, with the reason, from file_verdicts."""
+    return verdicts.where(F.col("motivo").isNotNull()).select("ano", "arquivo_origem", "motivo", "n_campos")
 
 
-def accepted_files(manifest: DataFrame, landed: DataFrame, lines: DataFrame) -> DataFrame:
-    """Loadable manifest files with their year and catalog title."""
-    return (
-        file_verdicts(manifest, landed, lines)
-        .where(F.col("motivo").isNull())
-        .select("ano", F.col("arquivo_origem").alias("file_name"), F.col("nome_original").alias("arquivo_original"))
-    )
+def accepted(verdicts: DataFrame) -> DataFrame:
+    """The loadable chosen files with their year and catalog title, from file_verdicts."""
+    return verdicts.where(F.col("motivo").isNull()).select("ano", F.col("arquivo_origem").alias("file_name"), F.col("nome_original").alias("arquivo_original"))
 
 
-def parse_lines(lines: DataFrame, accepted: DataFrame) -> DataFrame:
-    """Non-blank lines of accepted files split into the eight raw fields.
+def parse_lines(lines: DataFrame, accepted: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Lines of accepted files split into the eight raw fields; a null line has null fields.
 
-    Keeps ano, file_name, arquivo_original and line_no for lineage.  The
-    accepted-file table has one row per year, so it is broadcast; the traffic lines are never shuffled here.
+    Keeps ano, file_name, arquivo_original and line_no for lineage, and the
+    columns in keep.  The accepted-file table has one row per year, so it is
+    broadcast; the traffic lines are never shuffled here.
     """
     # The split is projected once and the fields are read from the array in
     # a second projection, so the split regex runs once per line.
-    split = (
-        lines.where(F.col("line") != "")
-        .join(F.broadcast(accepted), "file_name")
-        .select("file_name", "arquivo_original", "ano", "line_no", split_fields(F.col("line")).alias("_parts"))
+    split = lines.join(F.broadcast(accepted), "file_name").select(
+        "file_name", "arquivo_original", "ano", "line_no", split_fields(F.col("line")).alias("_parts"), *keep
     )
     parts = F.col("_parts")
     return split.select(
@@ -127,16 +124,22 @@ def parse_lines(lines: DataFrame, accepted: DataFrame) -> DataFrame:
         "arquivo_original",
         "ano",
         "line_no",
+        *keep,
     )
 
 
-def without_headers(lines: DataFrame, token: str = HEADER_TOKEN) -> DataFrame:
-    """Lines whose first field, in lower case, doesn't contain token.
+def not_data(line: Column, token: str = HEADER_TOKEN) -> Column:
+    """BLANK for an empty line, HEADER for one whose first field contains token in lower case, else null.
 
-    The field is taken straight from the line, so that the filter runs where
-    the lines are read and doesn't split them.
+    The field is taken straight from the line, which is not split for that.
     """
-    return lines.where(~F.coalesce(F.lower(first_field(F.col("line"))).contains(token), F.lit(False)))
+    header = F.coalesce(F.lower(first_field(line)).contains(token), F.lit(False))
+    return F.when(line == "", BLANK).when(header, HEADER)
+
+
+def data_lines(lines: DataFrame) -> DataFrame:
+    """Lines that are neither blank nor headers, filtered where they are read."""
+    return lines.where(not_data(F.col("line")).isNull())
 
 
 def landed_file_profile(landed: DataFrame, lines: DataFrame) -> DataFrame:

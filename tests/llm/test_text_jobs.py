@@ -232,6 +232,38 @@ def test_passages_are_found_beside_a_shorter_match(spark):
     assert [sorted((sizes[3 * i], sizes[3 * i + 1], sizes[3 * i + 2])) for i in range(40)] == [[40, 88, 95]] * 40
 
 
+def passages_by_brute_force(texts, size):
+    """The words of each text, by number, that lie in a stretch of size words that another text holds too."""
+    stretches = defaultdict(set)
+    for i, words in enumerate(texts):
+        for at in range(len(words) - size + 1):
+            stretches[tuple(words[at : at + size])].add(i)
+    return [{k for at in range(len(words) - size + 1) if stretches[tuple(words[at : at + size])] != {i} for k in range(at, at + size)} for i, words in enumerate(texts)]
+
+
+@pytest.mark.parametrize("common", [0, 5, 10_000])
+def test_passages_equal_brute_force(spark, common):
+    """However common a beginning is, whether its suffixes are sorted or grouped."""
+    rng = random.Random(3)
+    sources = [[f"s{i}w{rng.randrange(400)}" for _ in range(150)] for i in range(6)]
+    texts = []
+    for i in range(150):
+        words = [f"own{i}x{k}" for k in range(rng.randrange(20))]
+        for source in rng.sample(sources, rng.randrange(1, 4)):
+            begin = rng.randrange(100)
+            words += source[begin : begin + rng.randrange(30, 90)] + [f"own{i}y{k}" for k in range(rng.randrange(3))]
+        texts.append(words)
+    documents = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
+    keys = {r.key: r.doc_id for r in documents.select("doc_id", repeats.document_key("doc_id", "text").alias("key")).collect()}
+    found = [set() for _ in texts]
+    for r in repeats.shared_passages(documents, common=common).collect():
+        one, other = texts[keys[r.key]][r.begin : r.end], texts[keys[r.other]][r.other_begin : r.other_end]
+        assert one == other and len(one) >= 50 and r.other < r.key
+        found[keys[r.key]] |= set(range(r.begin, r.end))
+        found[keys[r.other]] |= set(range(r.other_begin, r.other_end))
+    assert found == passages_by_brute_force(texts, 50)
+
+
 def test_passages_that_repeat_a_line_are_found_whole(spark):
     made = []
     for size in (1, 2, 9, 13, 15, 16, 40):

@@ -2,14 +2,18 @@
 
 Not every word begins a suffix here, but only those that a window of words
 selects by content: its smallest word-group hash.  Two texts that share a
-passage select the same words in it.  Suffixes that begin alike in several
-texts show where passages can be.  There, every stretch of the least length is
-held against all equal ones, whatever else begins alike, and stretches that
-continue each other are joined.
+passage select the same words in it.  A passage of the least length holds the
+whole head of such a suffix, and the words that are still missing lie before
+the head, after it, or on both sides.  Suffixes that begin alike are therefore
+sorted once for each way to divide the missing words, by the words before and
+after, and each is compared with its neighbours.  The widest agreement on both
+sides extends the match.  As a next suffix begins within the window, matches
+that continue each other are joined to whole passages.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
@@ -17,9 +21,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tollgauge.llm.components import stored
+from tollgauge.llm.groups import whole_cells
+from tollgauge.sources.warehouse import settled
 
 WINDOW = 16  # words of which at least one begins a suffix
+COMMON = 10_000  # documents with suffixes that begin alike, which one task can sort
 FACTOR = 0x9E3779B97F4A7C15
 INVERSE = pow(FACTOR, -1, 1 << 64)
 
@@ -66,21 +72,65 @@ def suffixes(text: str | None, head: int) -> tuple[np.ndarray, np.ndarray]:
     return chosen, _run_hashes(words, chosen, chosen + head)
 
 
-def stretches(text: str | None, heads: np.ndarray, head: int, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the runs of size words that hold one of the heads, and the first and last word at which each begins.
+def surroundings(text: str | None, heads: np.ndarray, head: int, sides: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The suffixes that begin with one of the heads: head, first and last word at which it begins, and the words around it.
 
-    A run that comes again before it has ended, or right after, counts as one
-    that begins at several words; so text that repeats a few words gives few.
+    These are 16-bit hashes of the words before, the nearest first, and then of
+    those after the head; 0 stands for a word that the text doesn't have.  A
+    suffix that comes again with the same words around it before it has ended
+    counts as one that begins at several words, so text that repeats a line over
+    and over gives few.
     """
     at, found = suffixes(text, head)
-    words = word_hashes(text)
-    begins = np.unique(at[np.isin(found, heads)][:, None] - np.arange(size - head + 1))
-    begins = begins[(begins >= 0) & (begins <= len(words) - size)]
-    hashes = _run_hashes(words, begins, begins + size) if len(begins) else np.empty(0, np.uint64)
-    order = np.lexsort((begins, hashes))
-    hashes, begins = hashes[order], begins[order]
-    new = np.r_[True, (hashes[1:] != hashes[:-1]) | (np.diff(begins) > size)][: len(begins)]
-    return hashes[new], begins[new], begins[np.r_[new[1:], True][: len(begins)]]
+    shared = np.isin(found, heads)
+    at, found = at[shared], found[shared]
+    edge = np.zeros(sides, np.uint16)
+    words = np.r_[edge, (word_hashes(text) >> np.uint64(48)).astype(np.uint16) | np.uint16(1), edge]
+    steps = np.arange(sides)
+    around = np.hstack([words[at[:, None] + sides - 1 - steps], words[at[:, None] + sides + head + steps]])
+    alike = found + (around * _powers(FACTOR, 2 * sides + 1)[1:]).sum(axis=1, dtype=np.uint64)
+    order = np.lexsort((at, alike))
+    at, found, around, alike = at[order], found[order], around[order], alike[order]
+    new = np.r_[True, (alike[1:] != alike[:-1]) | (np.diff(at) > head)][: len(at)]
+    return found[new], at[new], at[np.r_[new[1:], True][: len(at)]], around[new]
+
+
+def divisions(heads: np.ndarray, around: np.ndarray) -> np.ndarray:
+    """For each suffix and each number of words before it, a hash of these, the head and the rest of the missing words after it.
+
+    Suffixes with equal hashes share a passage of the least length.  0 stands for words that the text doesn't have.
+    """
+    sides = around.shape[1] // 2
+    parts = np.zeros((2, len(heads), sides + 1), np.uint64)
+    for part, words in zip(parts, (around[:, :sides], around[:, sides:])):
+        np.cumsum(words * _powers(FACTOR, sides + 1)[1:], axis=1, dtype=np.uint64, out=part[:, 1:])
+    there = np.stack([np.count_nonzero(words, axis=1) for words in (around[:, :sides], around[:, sides:])])
+    before = np.arange(sides + 1)
+    found = (heads[:, None] + before.astype(np.uint64)) * np.uint64(FACTOR) + parts[0] * np.uint64(0xD6E8FEB86659FD93) + parts[1][:, ::-1]
+    found ^= found >> np.uint64(29)
+    return np.where((before <= there[0][:, None]) & (sides - before <= there[1][:, None]), found | np.uint64(1), np.uint64(0))
+
+
+def _around(frame: pd.DataFrame) -> np.ndarray:
+    return np.frombuffer(b"".join(frame["around"]), np.uint16).reshape(len(frame), -1)
+
+
+def neighbours(frame: pd.DataFrame) -> pd.DataFrame:
+    """Each suffix beside the first one, by key, that shares a passage with it; frame holds whole groups of equal heads."""
+    frame = frame.sort_values(["key", "at"], ignore_index=True)
+    key, hashes = frame["key"].to_numpy(), divisions(frame["head"].to_numpy().view(np.uint64), _around(frame))
+    pairs = []
+    for before in range(hashes.shape[1]):
+        order = np.argsort(hashes[:, before], kind="stable")
+        sorted_ = hashes[order, before]
+        begins = np.r_[True, sorted_[1:] != sorted_[:-1]]
+        first = order[np.maximum.accumulate(np.where(begins, np.arange(len(order)), 0))]
+        linked = (sorted_ != 0) & (key[order] != key[first])
+        pairs.append(np.c_[order[linked], first[linked], np.full(np.count_nonzero(linked), before)])
+    found = pd.DataFrame(np.concatenate(pairs), columns=["one", "first", "before"]).groupby(["one", "first"])["before"].agg(["min", "max"]).reset_index()
+    one, first = (frame.iloc[found[name]].reset_index(drop=True) for name in ("one", "first"))
+    most, least = found["max"].astype("int32"), found["min"].astype("int32")
+    return pd.DataFrame({"key": one["key"], "at": one["at"] - most, "until": one["until"] - least, "other": first["key"], "other_at": first["at"] - most, "other_until": first["until"] - least})
 
 
 def document_key(id_column: str, text_column: str) -> Column:
@@ -88,7 +138,7 @@ def document_key(id_column: str, text_column: str) -> Column:
     return F.xxhash64(F.col(id_column), F.col(text_column))
 
 
-def shared_passages(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_words: int = 50) -> DataFrame:
+def shared_passages(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_words: int = 50, common: int = COMMON) -> DataFrame:
     """(key, begin, end, other, other_begin, other_end): passages of min_words or more that also stand in another document.
 
     key and other are keys as document_key makes them; begin and end count
@@ -98,6 +148,11 @@ def shared_passages(documents: DataFrame, id_column: str = "doc_id", text_column
     a few words over and over, both sides are whole runs of them and can differ
     in length.  Null and empty texts share nothing, and repeated rows are one
     document.
+
+    Suffixes that begin alike are sorted in one task.  Where more than common
+    documents have the same beginning, they are grouped by all of the words that
+    a passage needs instead, which Spark combines before it moves them; the
+    result is the same.
     """
     head = min_words - WINDOW + 1
     if head < 3:
@@ -107,21 +162,38 @@ def shared_passages(documents: DataFrame, id_column: str = "doc_id", text_column
     def heads(texts: pd.Series) -> pd.Series:
         return pd.Series([np.unique(suffixes(text, head)[1]).view(np.int64) for text in texts], dtype=object)
 
-    @F.pandas_udf("stretch array<long>, at array<int>, until array<int>")
+    @F.pandas_udf("head array<long>, at array<int>, until array<int>, around array<binary>")
     def around(texts: pd.Series, heads: pd.Series) -> pd.DataFrame:
-        found = [stretches(text, np.asarray(shared, np.int64).view(np.uint64), head, min_words) for text, shared in zip(texts, heads)]
-        return pd.DataFrame({"stretch": [x.view(np.int64) for x, _, _ in found], "at": [x.astype(np.int32) for _, x, _ in found], "until": [x.astype(np.int32) for _, _, x in found]})
+        found = [surroundings(text, np.asarray(shared, np.int64).view(np.uint64), head, WINDOW - 1) for text, shared in zip(texts, heads)]
+        columns = [[x.view(np.int64), at.astype(np.int32), until.astype(np.int32), [row.tobytes() for row in words]] for x, at, until, words in found]
+        return pd.DataFrame(columns, columns=["head", "at", "until", "around"])
+
+    @F.pandas_udf("array<long>")
+    def needed(heads: pd.Series, around: pd.Series) -> pd.Series:
+        return pd.Series(list(divisions(heads.to_numpy().view(np.uint64), _around(pd.DataFrame({"around": around}))).view(np.int64)), dtype=object)
+
+    def compared(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame, _ in whole_cells(frames, "head"):
+            yield neighbours(frame)
 
     texts = documents.select(document_key(id_column, text_column).alias("key"), F.col(text_column).alias("text"))
     marks = texts.select("key", F.explode(heads("text")).alias("head"))
     # what several documents hold is stored, so that the joins deal their rows anew and can split those of a passage that very many share
-    common = stored(marks.groupBy("head").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first < last").select("head"))
-    wanted = marks.join(common, "head").groupBy("key").agg(F.collect_set("head").alias("heads"))
-    places = texts.join(wanted, "key").dropDuplicates(["key"]).select("key", around("text", "heads").alias("found"))
-    places = stored(places.select("key", F.inline(F.arrays_zip("found.stretch", "found.at", "found.until"))))
-    firsts = places.groupBy("stretch").agg(F.min(F.struct("key", "at", "until")).alias("first"), F.max("key").alias("last")).where("first.key < last")
-    firsts = stored(firsts.select("stretch", F.col("first.key").alias("other"), F.col("first.at").alias("other_at"), F.col("first.until").alias("other_until")))
-    alike = places.join(firsts, "stretch").where("key <> other").drop("stretch").withColumn("shift", F.col("other_at") - F.col("at"))
+    counts = marks.groupBy("head").agg(F.min("key").alias("first"), F.max("key").alias("last"), F.count("*").alias("n"))
+    shared = settled(counts.where("first < last").select("head", "n"), "shared_heads")
+    wanted = marks.join(shared, "head").groupBy("key").agg(F.collect_set("head").alias("heads"))
+    found = texts.join(wanted, "key").dropDuplicates(["key"]).select("key", around("text", "heads").alias("found"))
+    array = settled(found.select("key", F.inline(F.arrays_zip("found.head", "found.at", "found.until", "found.around"))), "suffixes")
+
+    very_common = settled(shared.where(F.col("n") > common).select("head"), "common_heads")
+    rest = array.join(very_common, "head", "left_anti").withColumn("cell", F.lit(0))
+    links = rest.repartition("head").sortWithinPartitions("head").mapInPandas(compared, "key long, at int, until int, other long, other_at int, other_until int")
+
+    many = array.join(very_common, "head", "left_semi").select("key", "at", "until", F.posexplode(needed("head", "around")).alias("before", "passage")).where("passage <> 0")
+    many = many.select("key", (F.col("at") - F.col("before")).alias("at"), (F.col("until") - F.col("before")).alias("until"), "passage")
+    firsts = many.groupBy("passage").agg(F.min(F.struct("key", "at", "until")).alias("first"), F.max("key").alias("last")).where("first.key < last")
+    firsts = settled(firsts.select("passage", F.col("first.key").alias("other"), F.col("first.at").alias("other_at"), F.col("first.until").alias("other_until")), "first_passages")
+    alike = links.unionByName(many.join(firsts, "passage").where("key <> other").drop("passage")).withColumn("shift", F.col("other_at") - F.col("at"))
 
     along = Window.partitionBy("key", "other", "shift").orderBy("at")
     reached = F.max("until").over(along.rowsBetween(Window.unboundedPreceding, -1))

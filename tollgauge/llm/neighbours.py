@@ -130,7 +130,7 @@ def nearest(table: DataFrame, queries: DataFrame, k: int = 10, id_column: str =
     dealt = vectors.select(F.pmod(F.xxhash64("id", "vector"), F.lit(blocks)).cast("int").alias("block"), F.lit(False).alias("query"), "id", "vector")
     asked = usable(queries).groupBy("id").agg(F.min("vector").alias("vector"))
     asked = asked.select(F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), F.lit(True).alias("query"), "id", "vector")
-    rows = dealt.union(asked).repartition(blocks, "block").sortWithinPartitions("block", "query")
+    rows = dealt.union(asked).repartitionById(blocks, F.col("block")).sortWithinPartitions("block", "query")
 
     found = rows.mapInPandas(lambda frames: _searched(frames, k), f"query_id {ids}, id {ids}, score double")
     best = Window.partitionBy("query_id").orderBy("score", "id")

@@ -101,6 +101,38 @@ def test_url_rules_and_aliases(spark):
     assert {r.target for r in url_filters.page_links(spark.createDataFrame([("http://S.org/a", html), (None, None)], "url string, html string")).collect()} == {"http://s.org/c", "http://t.org/"}
 
 
+def test_targets_of_links(spark):
+    targets = {"c.html": "http://s.org/a/c.html", "/c?x=1&amp;y=2": "http://s.org/c?x=1&y=2", "../d": "http://s.org/d", "?q=1": "http://s.org/a/b?q=1", "//T.org/x": "http://T.org/x", "mailto:x": None, "http://[x": None}
+    pages = [("http://S.org/a/b", f'<link rel=canonical href="{target}">') for target in targets]
+    hidden = [("http://u.org/", "<!-- <link rel=canonical href='/x'> --><script>'<link rel=canonical href=/y>'</script>")]
+    found = url_filters.page_links(spark.createDataFrame(pages + hidden, "url string, html string"))
+    assert [r.target for r in found.collect()] == [target for target in targets.values() if target]
+
+
+def test_verdicts_equal_a_search_of_the_graph(spark):
+    rng = random.Random(9)
+    urls = [f"http://{rng.choice(['bad', 'good', 'x', 'y', 'z', 'sub.bad'])}.org/{i}" for i in range(300)]
+    links = [(rng.choice(urls), rng.choice(urls)) for _ in range(170)]
+    beside = defaultdict(set)
+    for a, b in links:
+        beside[a].add(b), beside[b].add(a)
+
+    def verdict(url):
+        reached, rest = {url}, [url]
+        while rest:
+            new = beside[rest.pop()] - reached
+            reached |= new
+            rest += new
+        own = [name for name in ("good", "bad") if f"{name}.org" in url]
+        return {"good": "allow", "bad": "block"}[own[0]] if own else "block" if any("bad.org" in u for u in reached) and not any("good.org" in u for u in reached) else "allow"
+
+    pages = spark.createDataFrame([(u,) for u in urls] + [(urls[0],)], "url string")
+    rules = spark.createDataFrame([("bad.org", "/", "block"), ("good.org", "/", "allow")], "host string, path string, verdict string")
+    found = url_filters.judge(pages, rules, spark.createDataFrame(links, "url string, target string")).collect()
+    assert len(found) == 301 and {r.url: r.verdict for r in found} == {u: verdict(u) for u in urls}
+    assert url_filters.judge(pages.where("false"), rules, spark.createDataFrame(links, "url string, target string")).count() == 0
+
+
 def test_main_text_leaves_out_everything_else(spark):
     page = (
         "<html><head><title>T</title></head><body><header><p>Site name</p></header><nav><ul><li><a href=a>Menu</a></ul></nav>{open}<h1>Head &amp; line</h1>"
@@ -147,7 +179,7 @@ def test_leaks_are_found_within_the_edit_budget(spark, documents):
     benchmark = spark.createDataFrame([(1, "  ".join(["THE Song", items[0]])), (2, None), (3, "short"), (1, items[1])], "item_id long, text string")
     texts = spark.createDataFrame([(1, "xx " + items[1].upper()), (2, None), (3, ""), (4, "short")], "i int, text string")
     found = texts.select("i", F.inline(decontamination.leaks(F.col("text"), benchmark))).collect()
-    assert [tuple(r) for r in found] == [(1, 1, 3, 3 + len(items[1]), 0)]
+    assert [tuple(r) for r in found] == [(1, 1, 3, 3 + len(items[1]), 0), (4, 3, 0, 5, 0)]
     assert documents.select(F.inline(decontamination.leaks(F.col("text"), benchmark))).count() == 0
 
 
@@ -232,6 +264,16 @@ def test_passages_are_found_beside_a_shorter_match(spark):
     assert [sorted((sizes[3 * i], sizes[3 * i + 1], sizes[3 * i + 2])) for i in range(40)] == [[40, 88, 95]] * 40
 
 
+def test_every_place_of_a_leak_is_found():
+    """Also short items, neighbours of each other, and whole words only."""
+    rng = random.Random(6)
+    item = sentence(rng, "en", 20)
+    index = decontamination.index([7, 8, 9], [item, "the song", "中文问题"])
+    text = item[:40] + item[43:] + item + " resting the songs; the song 这是中文问题吗 " + item
+    places = [(x["passage"], text[x["begin"] : x["end"]], x["edits"]) for x in decontamination.find(text, index)]
+    assert places == [(7, item[:40] + item[43:], 3), (7, item, 0), (8, "the song", 0), (9, "中文问题", 0), (7, item, 0)]
+
+
 def passages_by_brute_force(texts, size):
     """The words of each text, by number, that lie in a stretch of size words that another text holds too."""
     stretches = defaultdict(set)

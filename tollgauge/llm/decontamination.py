@@ -9,6 +9,7 @@ aligned with the passage, within the band.
 
 from __future__ import annotations
 
+import unicodedata
 from dataclasses import dataclass
 
 import numpy as np
@@ -62,12 +63,17 @@ class Passages:
     owners: np.ndarray
     offsets: np.ndarray
     seen: np.ndarray
+    short: dict[str, list]
 
 
 def index(ids: list, texts: list[str | None], rate: float = EDITS) -> Passages:
-    """The index of passages of at least Q characters; shorter ones say too little to be searched for."""
-    kept = [(i, plain(text).strip()) for i, text in zip(ids, texts)]
-    kept = [(i, text) for i, text in kept if len(text) >= Q]
+    """The index of passages; those of under Q characters have no q-grams and are kept by their text."""
+    every = [(i, plain(text).strip()) for i, text in zip(ids, texts)]
+    short: dict[str, list] = {}
+    for i, text in every:
+        if 0 < len(text) < Q:
+            short.setdefault(text, []).append(i)
+    kept = [(i, text) for i, text in every if len(text) >= Q]
     lengths = np.array([len(text) for _, text in kept], np.int64)
     edits = np.minimum((lengths * rate).astype(np.int64), lengths // Q - 1)
     hashes = [_qgrams(_codes(text)) for _, text in kept]
@@ -78,7 +84,7 @@ def index(ids: list, texts: list[str | None], rate: float = EDITS) -> Passages:
     seen[(grams >> np.uint64(64 - FILTER_BITS)).astype(np.int64)] = True
     owners = np.repeat(np.arange(len(kept)), [len(h) for h in hashes])[order]
     offsets = np.concatenate([np.empty(0, np.int64), *[np.arange(len(h)) for h in hashes]])[order]
-    return Passages([i for i, _ in kept], [text for _, text in kept], edits, lengths + 1 - Q * (edits + 1), grams, np.r_[starts, len(every)], owners, offsets, seen)
+    return Passages([i for i, _ in kept], [text for _, text in kept], edits, lengths + 1 - Q * (edits + 1), grams, np.r_[starts, len(every)], owners, offsets, seen, short)
 
 
 def aligned(passage: np.ndarray, text: np.ndarray, low: int, width: int, anchored: bool = False) -> tuple[int, int]:
@@ -105,7 +111,7 @@ def find(text: str | None, passages: Passages) -> list[dict]:
     hashes = _qgrams(codes)
     places = np.flatnonzero(passages.seen[(hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)])
     if not len(passages.ids) or len(places) < passages.needed.min():
-        return []
+        return [{"passage": i, "begin": b, "end": e, "edits": n} for b, e, n, i in sorted(_short(whole, passages.short))]
     at = np.searchsorted(passages.grams, hashes[places])
     at[at == len(passages.grams)] = 0
     real = passages.grams[at] == hashes[places]
@@ -116,7 +122,7 @@ def find(text: str | None, passages: Passages) -> list[dict]:
     diagonal = np.repeat(places, counts) - passages.offsets[entry]
     half = passages.edits[owner] + 1
     span = 1 << 34
-    found = {}
+    found: dict[int, set] = {}
     for shift in (0, 1):
         bands, shared = np.unique(owner * span + (diagonal + shift * half) // (2 * half) + span // 2, return_counts=True)
         owners = bands // span
@@ -124,9 +130,37 @@ def find(text: str | None, passages: Passages) -> list[dict]:
             room = int(passages.edits[who]) + 1
             low = (int(band) - int(who) * span - span // 2) * 2 * room - shift * room
             hit = _verify(whole, codes, passages.texts[who], low, room)
-            if hit and hit[2] < found.get((who, hit[0] // len(passages.texts[who])), (0, 0, room))[2]:
-                found[who, hit[0] // len(passages.texts[who])] = hit
-    return [{"passage": passages.ids[who], "begin": b, "end": e, "edits": n} for (who, _), (b, e, n) in sorted(found.items(), key=lambda x: (x[1], x[0]))]
+            if hit:
+                found.setdefault(who, set()).add(hit)
+    hits = [(*hit, passages.ids[who]) for who, places in found.items() for hit in apart(places)]
+    return [{"passage": i, "begin": b, "end": e, "edits": n} for b, e, n, i in sorted(hits + _short(whole, passages.short))]
+
+
+def apart(places: set[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """Of the places (begin, end, edits) that overlap, the one with the fewest edits, and of equal ones the first."""
+    kept = []
+    for begin, end, edits in sorted(places, key=lambda place: (place[2], place)):
+        if all(end <= b or e <= begin for b, e, _ in kept):
+            kept.append((begin, end, edits))
+    return kept
+
+
+def _joined(one: str, other: str) -> bool:
+    """Whether two characters in a row can belong to one word; scripts with wide characters don't part words."""
+    return one.isalnum() and other.isalnum() and not {unicodedata.east_asian_width(one), unicodedata.east_asian_width(other)} & {"W", "F"}
+
+
+def _short(whole: str, short: dict[str, list]) -> list[tuple]:
+    """Begin, end, 0 and id for each place where a short passage stands as whole words."""
+    found = []
+    for passage, ids in short.items():
+        at = whole.find(passage)
+        while at >= 0:
+            end = at + len(passage)
+            if not (at and _joined(whole[at - 1], passage[0])) and not (end < len(whole) and _joined(passage[-1], whole[end])):
+                found += [(at, end, 0, i) for i in ids]
+            at = whole.find(passage, at + 1)
+    return found
 
 
 def _verify(whole: str, codes: np.ndarray, passage: str, low: int, room: int) -> tuple[int, int, int] | None:
@@ -147,9 +181,11 @@ def leaks(text: Column, benchmark: DataFrame, id_column: str = "item_id", text_c
 
     Case and the kind of white space don't matter.  begin and end count
     characters.  A null or empty text has none.  Benchmark texts under 12
-    characters or null are not searched for; repeated ones are each reported.
-    The benchmark is sent to the tasks in blocks of about a million characters,
-    so its size is not limited; ids are longs.
+    characters are found where they stand unchanged as whole words; null and
+    empty ones never.  Repeated ones are each reported, and so is every place of
+    one; only where places of the same text overlap, the best one counts.
+    The benchmark goes to the tasks through the driver, indexed in blocks of
+    about a million characters, and must fit into memory there; ids are longs.
     """
     items = benchmark.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).where("id is not null and text is not null")
     blocks = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARACTERS

@@ -8,6 +8,10 @@ address itself or another one of the class.
 
 from __future__ import annotations
 
+from html import unescape
+from urllib.parse import urljoin
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +20,7 @@ from tollgauge.llm.components import connected_components, stored
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 ADDRESS = r"""\s*=\s*["']?\s*([^"'\s>]+)"""
 CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref""" + ADDRESS
+HIDDEN = r"(?is)<!--.*?-->|<script\b.*?</script\s*>"
 REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\burl""" + ADDRESS
 
 
@@ -34,17 +39,29 @@ def address(url: Column) -> Column:
     return F.concat(host(url), F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^/?#]*([^#]*)", 1))
 
 
+def resolved(base: str, target: str) -> str | None:
+    """A link's target as it leads on from its page: character references decoded, a relative one completed as RFC 3986 says."""
+    try:
+        return urljoin(base, unescape(target))
+    except ValueError:  # such as a host with an unclosed bracket
+        return None
+
+
 def page_links(pages: DataFrame) -> DataFrame:
-    """(url, target) for each canonical link and immediate redirect in the column html of pages; targets can be relative to the host."""
-    targets = F.array(F.regexp_extract("html", CANONICAL, 1), F.regexp_extract("html", REFRESH, 1))
+    """(url, target) for each canonical link and immediate redirect in the column html of pages.
+
+    Those in comments and scripts don't count, nor do targets that aren't addresses with a host.
+    """
+
+    @F.pandas_udf("string")
+    def followed(bases: pd.Series, targets: pd.Series) -> pd.Series:
+        return pd.Series([resolved(base, target) for base, target in zip(bases, targets)], dtype=object)
+
+    html = F.regexp_replace("html", HIDDEN, " ")
+    targets = F.array(F.regexp_extract(html, CANONICAL, 1), F.regexp_extract(html, REFRESH, 1))
     links = pages.select("url", F.explode(targets).alias("target")).where("target <> '' and url like '%://%'")
-    root = F.concat(F.regexp_extract("url", r"(?s)^(.*?://)", 1), host(F.col("url")))
-    whole = (
-        F.when(F.col("target").rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), F.col("target"))
-        .when(F.col("target").startswith("//"), F.concat(F.lit("http:"), F.col("target")))
-        .otherwise(F.concat(root, F.when(F.col("target").startswith("/"), F.lit("")).otherwise(F.lit("/")), F.col("target")))
-    )
-    return links.select("url", whole.alias("target"))
+    base = F.concat(F.regexp_extract("url", r"(?s)^(.*?://)", 1), host(F.col("url")), F.regexp_extract("url", r"(?s)^.*?://[^/?#]*(.*)", 1))
+    return links.select("url", followed(base, "target").alias("target")).where("target like '%://%'")
 
 
 def ruled(urls: DataFrame, rules: DataFrame) -> DataFrame:

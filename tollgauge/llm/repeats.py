@@ -25,7 +25,7 @@ from tollgauge.llm.groups import whole_cells
 from tollgauge.sources.warehouse import settled
 
 WINDOW = 16  # words of which at least one begins a suffix
-COMMON = 10_000  # documents with suffixes that begin alike, which one task can sort
+COMMON = 2_000  # documents with suffixes that begin alike, which one task can sort
 FACTOR = 0x9E3779B97F4A7C15
 INVERSE = pow(FACTOR, -1, 1 << 64)
 

@@ -8,18 +8,20 @@ added, so a batch costs what its own lines cost.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollgauge.functions.columns import RAW_FIELDS, SILVER_KEY, date_key
 from tollgauge.operators import bronze as bronze_ops
 from tollgauge.operators import silver as silver_ops
-from tollgauge.operators.gold import fill_labels
+from tollgauge.operators.gold import NOT_INFORMED
 from tollgauge.sources.warehouse import read_back, table_path, write_table
 
 LINES = "file_name string, line_no bigint, line string"
 FILES_PER_BATCH = 1000
-SPREAD = 16  # tasks that share the rows of a very common key
 
 
 def arriving_lines(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -51,19 +53,47 @@ def bronze_from_stream(lines: DataFrame, accepted: DataFrame, root: str) -> Data
     return read_back(lines.sparkSession, root, "bronze")
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams that run in here keep their state on the executors' disks; afterwards the session is as it was."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def totals_from_stream(lines: DataFrame, accepted: DataFrame, root: str) -> DataFrame:
     """(id_tempo, id_praca, volume_total): each plaza's volume in each month, from all lines that have arrived so far.
 
-    The stream remembers the volumes seen for each Silver key, and passes on
-    only new ones.  The largest volume of a key counts, so a revised line takes
-    the place of the one before.  State is kept on the executors' disks and in
-    the checkpoint, not in memory.
+    The stream's state is the largest volume of each Silver key, so a revised
+    line takes the place of the one before.  A batch stores the keys that it
+    touches, and then new totals for their plazas and months only, from the
+    volumes of these months.  A batch that is repeated after a stop stores the
+    same again, which changes nothing.
     """
     spark = lines.sparkSession
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-    rows = bronze_ops.header_free_rows(lines, accepted).withColumn("part", F.col("line_no") % SPREAD)
-    typed = silver_ops.standardize(rows, keep=["part"]).dropDuplicates([*SILVER_KEY, "volume_total", "part"])
-    volumes = _take_in(typed, root, "volumes")
-    largest = fill_labels(silver_ops.consolidate(volumes))
-    totals = largest.groupBy("mes_ano", "praca").agg(F.sum("volume_total").cast("decimal(18,2)").alias("volume_total"))
-    return totals.select(date_key(F.col("mes_ano")).alias("id_tempo"), F.col("praca").alias("id_praca"), "volume_total")
+    typed = silver_ops.standardize(bronze_ops.header_free_rows(lines, accepted))
+    largest = typed.groupBy(*SILVER_KEY).agg(F.max(silver_ops.valid_volume()).alias("volume_total"))
+    volumes, totals = table_path(root, "volumes"), table_path(root, "totals")
+    plaza = F.coalesce("praca", F.lit(NOT_INFORMED)).alias("id_praca")
+
+    def store(touched: DataFrame, batch: int) -> None:
+        dated = touched.where("volume_total is not null").withColumn("batch", F.lit(batch).cast("long"))
+        dated.repartition("mes_ano").write.mode("append").partitionBy("batch", "mes_ano").parquet(volumes)
+        stored = touched.sparkSession.read.schema(dated.schema).parquet(volumes)
+        changed = stored.where(F.col("batch") == batch).select("mes_ano", plaza).distinct()
+        # one row for each plaza and month of the batch; months are folders, so others aren't read
+        keys = stored.withColumn("id_praca", plaza).join(changed, ["mes_ano", "id_praca"], "left_semi")
+        best = keys.groupBy("id_praca", *SILVER_KEY).agg(F.max("volume_total").alias("volume_total"))
+        sums = best.groupBy("mes_ano", "id_praca").agg(F.sum("volume_total").cast("decimal(18,2)").alias("volume_total"))
+        sums.select(date_key(F.col("mes_ano")).alias("id_tempo"), "id_praca", "volume_total", F.lit(batch).cast("long").alias("batch")).write.mode("append").parquet(totals)
+
+    with _state_on_disk(spark):
+        writer = largest.writeStream.outputMode("update").option("checkpointLocation", f"{volumes}_checkpoint").trigger(availableNow=True)
+        writer.foreachBatch(store).start().awaitTermination()
+    none = spark.createDataFrame([], "id_tempo string, id_praca string, volume_total decimal(18,2), batch long")
+    none.write.mode("append").parquet(totals)  # so that the table is there before anything has arrived
+    return spark.read.schema(none.schema).parquet(totals).groupBy("id_tempo", "id_praca").agg(F.max_by("volume_total", "batch").alias("volume_total"))

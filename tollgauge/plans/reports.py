@@ -38,6 +38,11 @@ def _bronze(spark, root) -> DataFrame:
     return _src(spark, root).bronze()
 
 
+def _stored_bronze(spark, root) -> DataFrame:
+    """Bronze written first, for reports whose filters on typed values would otherwise parse each raw line again."""
+    return layers.write_bronze(spark, _src(spark, root), default_root(spark, "bronze")).select(*bronze_ops.BRONZE_COLUMNS)
+
+
 def _silver(spark, root, keep_unknown_axles=False) -> DataFrame:
     return silver_ops.silver(_bronze(spark, root), keep_unknown_axles)
 
@@ -445,7 +450,7 @@ def stage_audit(spark, root):
 
 def rejected_rows_quarantine(spark, root):
     out = default_root(spark, "quarantine")
-    write_table(silver_ops.rejected_rows(_bronze(spark, root)), out, "rejected_rows")
+    write_table(silver_ops.rejected_rows(_stored_bronze(spark, root)), out, "rejected_rows")
     return read_back(spark, out, "rejected_rows")
 
 
@@ -454,5 +459,4 @@ def cross_file_duplicates(spark, root):
 
 
 def late_restatements(spark, root):
-    s = _src(spark, root)
-    return silver_ops.late_restatements(s.bronze(), s.manifest())
+    return silver_ops.late_restatements(_stored_bronze(spark, root), _src(spark, root).manifest())

@@ -10,7 +10,7 @@ and cannot overload one reducer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollgauge.functions.columns import RAW_FIELDS, row_fingerprint
@@ -38,29 +38,36 @@ def header_free_rows(lines: DataFrame, accepted: DataFrame) -> DataFrame:
     return parse_lines(data_lines(lines), accepted)
 
 
+def line_place() -> Column:
+    """A line's year and number packed into one number, which Spark combines map-side: a year from 2000 on above 56 bits."""
+    return F.shiftleft(F.col("ano").cast("long") - 2000, 56) + F.col("line_no")
+
+
+def with_place(df: DataFrame, accepted: DataFrame) -> DataFrame:
+    """df with the file and line that its column _place stands for: arquivo_origem, arquivo_original and linha_origem."""
+    files = F.broadcast(accepted.select((F.col("ano") - 2000).cast("long").alias("_year"), F.col("file_name").alias("arquivo_origem"), "arquivo_original"))
+    # every year has its file; a left join keeps df, and what is counted on it, in the plan when there are none
+    placed = df.withColumn("_year", F.shiftright("_place", 56)).join(files, "_year", "left")
+    return placed.withColumn("linha_origem", F.col("_place").bitwiseAND(F.lit((1 << 56) - 1)))
+
+
 def counted_tuples(lines: DataFrame, accepted: DataFrame) -> DataFrame:
     """One row per distinct eight-field tuple of the accepted files' lines, with the number of its copies and its first one.
 
     sem_dados is null for these.  One more row each counts the blank lines and
     the headers, so that a single pass over the lines accounts for all of them.
-    The first copy is the one with the lowest line in the lowest year.  Both are
-    packed into one number (a year from 2000 on above 56 bits for the line),
-    which Spark combines map-side.
+    The first copy is the one with the lowest line in the lowest year.
     """
     kind = not_data(F.col("line"))
     marked = lines.select("file_name", "line_no", kind.alias("sem_dados"), F.when(kind.isNull(), F.col("line")).alias("line"))
-    place = F.shiftleft(F.col("ano").cast("long") - 2000, 56) + F.col("line_no")
     rows = parse_lines(marked, accepted, ["sem_dados"])
-    return rows.groupBy("sem_dados", *RAW_FIELDS).agg(F.min(place).alias("_place"), F.count("*").alias("copias"))
+    return rows.groupBy("sem_dados", *RAW_FIELDS).agg(F.min(line_place()).alias("_place"), F.count("*").alias("copias"))
 
 
 def with_first_copy(tuples: DataFrame, accepted: DataFrame) -> DataFrame:
     """Bronze from counted_tuples, with linha_origem, the line of arquivo_origem that it comes from, and copias."""
-    files = F.broadcast(accepted.select((F.col("ano") - 2000).cast("long").alias("_year"), F.col("file_name").alias("arquivo_origem"), "arquivo_original"))
-    placed = tuples.where("sem_dados is null").withColumn("_year", F.shiftright("_place", 56))
-    line = F.col("_place").bitwiseAND(F.lit((1 << 56) - 1)).alias("linha_origem")
-    # every year has its file; a left join keeps the tuples, and what is counted on them, in the plan when there are none
-    return placed.join(files, "_year", "left").select(*RAW_FIELDS, "arquivo_origem", "arquivo_original", row_fingerprint(RAW_FIELDS).alias("linha_hash"), line, "copias")
+    placed = with_place(tuples.where("sem_dados is null"), accepted)
+    return placed.select(*RAW_FIELDS, *LINEAGE, row_fingerprint(RAW_FIELDS).alias("linha_hash"), "linha_origem", "copias")
 
 
 def deduplicate(rows: DataFrame, accepted: DataFrame) -> DataFrame:

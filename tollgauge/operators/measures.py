@@ -299,6 +299,14 @@ def criticality_by_year(gold, high=HIGH_PRESSURE, watch=WATCH) -> DataFrame:
     return p.select("ano", "id_praca", "indice_normalizado", category(F.col("indice_normalizado"), high, watch).alias("categoria_gargalo"))
 
 
+def criticality_beside(gold, silver_gold, high=HIGH_PRESSURE, watch=WATCH) -> DataFrame:
+    """The volume, index and class of every plaza from corrected volumes, beside volume and class from Silver's own."""
+    new, old = (plaza_pressure(traffic_star(tables)).withColumn("_class", category(F.col("indice_normalizado"), high, watch)) for tables in (gold, silver_gold))
+    before = old.select("id_praca", F.col(_V).alias("volume_silver"), F.col("_class").alias("categoria_silver"))
+    after = new.select("id_praca", _V, "indice_normalizado", F.col("_class").alias("categoria_gargalo"))
+    return after.join(before, "id_praca").select("id_praca", _V, "volume_silver", "indice_normalizado", "categoria_gargalo", "categoria_silver")
+
+
 def emerging_bottlenecks(gold, high=HIGH_PRESSURE, watch=WATCH) -> DataFrame:
     """Plazas whose class is more critical than in the year before, with both years' index and class."""
     now = criticality_by_year(gold, high, watch).where(F.col("indice_normalizado").isNotNull())

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollgauge.operators import analytics, backfill, daily
+from tollgauge.operators import analytics, backfill, daily, older_layout, provenance
 from tollgauge.operators import bronze as bronze_ops
 from tollgauge.operators import gold as gold_ops
 from tollgauge.operators import measures as M
@@ -123,6 +123,21 @@ def silver_layer(spark, root):
     return layers.silver_layer(spark, bronze, out)
 
 
+def older_layout_recovery(spark, root):
+    """Silver with the years whose files lack the payment type, written as one table."""
+    s, out = _src(spark, root), default_root(spark, "older_layout")
+    silver = layers.stored_silver(spark, s)
+    files = older_layout.older_files(s.manifest(), s.quarantine(), s.lines)
+    write_table(silver.unionByName(older_layout.recovered(s.lines, files, silver)), out, "silver")
+    return read_back(spark, out, "silver")
+
+
+def silver_source_trace(spark, root):
+    """Every Silver volume with the file and line that first stated it."""
+    s = _src(spark, root)
+    return settled(provenance.source_trace(s.header_free(), s.accepted()), "source_trace")
+
+
 def silver_layer_keep_unknown_axles(spark, root):
     out = default_root(spark, "silver")
     bronze = layers.bronze_layer(spark, _src(spark, root), out)
@@ -433,6 +448,25 @@ def daily_monthly_reconciliation(spark, root):
     return daily.daily_monthly_reconciliation(counts, layers.stored_silver(spark, s))
 
 
+def weekday_peaks(spark, root):
+    s = _src(spark, root)
+    return daily.weekday_peaks(settled(daily.daily_volumes(s.landed, s.lines), "daily_volumes"))
+
+
+def daily_count_correction(spark, root):
+    """Criticality after months reported day by day are added up, from a corrected Silver that is written first."""
+    out = default_root(spark, "corrected")
+    write_table(daily.with_days_added_up(_src(spark, root).header_free()), out, "silver")
+    corrected = read_back(spark, out, "silver")
+    stated = corrected.withColumn("volume_total", F.col("volume_silver"))
+    return M.criticality_beside(gold_ops.gold_tables(corrected), gold_ops.gold_tables(stated))
+
+
+def field_format_drift(spark, root):
+    s = _src(spark, root)
+    return provenance.format_drift(s.header_free(), s.accepted())
+
+
 def conflict_groups(spark, root):
     return silver_ops.conflict_groups(_bronze(spark, root))
 

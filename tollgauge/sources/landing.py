@@ -105,21 +105,22 @@ def accepted(verdicts: DataFrame) -> DataFrame:
     return verdicts.where(F.col("motivo").isNull()).select("ano", F.col("arquivo_origem").alias("file_name"), F.col("nome_original").alias("arquivo_original"))
 
 
-def parse_lines(lines: DataFrame, accepted: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def parse_lines(lines: DataFrame, accepted: DataFrame, keep: Sequence[str] = (), fields: Sequence[str] = RAW_FIELDS) -> DataFrame:
     """Lines of accepted files split into the eight raw fields; a null line has null fields.
 
     Keeps ano, file_name, arquivo_original and line_no for lineage, and the
-    columns in keep.  The accepted-file table has one row per year, so it is
-    broadcast; the traffic lines are never shuffled here.
+    columns in keep.  fields names the files' fields in their order; raw fields
+    that they lack are null.  The accepted-file table has one row per year, so
+    it is broadcast; the traffic lines are never shuffled here.
     """
     # The split is projected once and the fields are read from the array in
     # a second projection, so the split regex runs once per line.
     split = lines.join(F.broadcast(accepted), "file_name").select(
         "file_name", "arquivo_original", "ano", "line_no", split_fields(F.col("line")).alias("_parts"), *keep
     )
-    parts = F.col("_parts")
+    found = {name: raw_field(F.col("_parts"), i) for i, name in enumerate(fields)}
     return split.select(
-        *[raw_field(parts, i).alias(name) for i, name in enumerate(RAW_FIELDS)],
+        *[found.get(name, F.lit(None).cast("string")).alias(name) for name in RAW_FIELDS],
         F.col("file_name").alias("arquivo_origem"),
         "arquivo_original",
         "ano",

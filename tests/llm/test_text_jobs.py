@@ -193,6 +193,25 @@ def test_languages_of_unseen_texts(spark, documents, nothing):
     assert {r.p.language for r in unseen.select(language.predict(F.col("text"), language.train(nothing)).alias("p")).collect()} == {"und"}
 
 
+def test_unknown_languages_are_rejected(spark, data_dir):
+    """Other languages in the same script and random letters are, short clean texts aren't."""
+    documents = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = language.train(documents.where(~held_out))
+    rng = random.Random(3)
+    unknown = [
+        "Komisja spotka się ponownie w czwartek, aby omówić nowy budżet i jego skutki dla szkół.",
+        "A bizottság csütörtökön ismét összeül, hogy megvitassa az új költségvetést.",
+        "Komite, yeni bütçeyi görüşmek üzere perşembe günü yeniden toplanacak.",
+        *(" ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(20)) for _ in range(5)),
+    ]
+    strange = spark.createDataFrame([(text,) for text in unknown], "text string")
+    assert all(row.rejected for row in strange.select(language.predict(F.col("text"), model).alias("p")).select("p.*").collect())
+    clean = documents.where(held_out & F.col("text").rlike(r"\p{L}")).select(F.substring("text", 1, 120).alias("text"))
+    rejected = [row.rejected for row in clean.select(language.predict(F.col("text"), model).alias("p")).select("p.*").collect()]
+    assert sum(rejected) <= 0.01 * len(rejected)
+
+
 def test_quality_of_unseen_texts(spark):
     rng = random.Random(9)
     texts = [(i, sentence(rng, "en", 40) if i % 2 else sentence(rng, "en", 40).upper().replace(" ", "!! "), i % 2) for i in range(200)] + [(200, None, None), (201, "", 1)]

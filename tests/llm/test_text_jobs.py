@@ -354,6 +354,17 @@ def test_vector_links_equal_all_pairs(spark):
     assert vectors.near_duplicates(table.where("false")).count() == 0
 
 
+def test_vectors_of_every_length_are_compared(spark):
+    rng = np.random.default_rng(9)
+    made = {size: rng.normal(size=(count, size)) for size, count in ((16, 400), (24, 300), (8, 1))}
+    rows = [(vector * scale).tolist() for vectors_ in made.values() for scale in (1, 2) for vector in vectors_]
+    table = spark.createDataFrame([(i, row, 0, "x") for i, row in enumerate(rows)], "vec_id long, embedding array<double>, home int, node string")
+    found = {row.vec_id: row for row in vectors.near_duplicates(table, leaf=40, sample=300).collect()}
+    first = {i + start: i % count + start for start, count in ((0, 400), (800, 300), (1400, 1)) for i in range(2 * count)}
+    assert {i: row.component_id for i, row in found.items()} == first
+    assert np.mean([row.n_links == 1 for i, row in found.items() if i < 1400]) > 0.98
+
+
 def test_vector_links_within_a_large_group_of_near_copies(spark):
     rng = np.random.default_rng(7)
     centre = rng.normal(size=32)

@@ -92,6 +92,49 @@ def centres(sample: np.ndarray, least: float, size: int) -> np.ndarray:
     return np.array(found, np.float32).reshape(-1, sample.shape[1])
 
 
+@dataclass(frozen=True)
+class Places:
+    """Where vectors of one length are compared.
+
+    Groups around the centres in hubs have numbers below 0, leaves of trees count
+    from 0; other lengths have used up groups_before and leaves_before of them.
+    """
+
+    hubs: np.ndarray
+    trees: list[Tree]
+    depth: int
+    reach: float
+    least: float
+    groups_before: int
+    leaves_before: int
+
+    def place(self, units: np.ndarray) -> tuple[np.ndarray, list[list[int]]]:
+        """The group whose centre is close to each vector, or else 0, and the groups and leaves that the vector is compared in."""
+        home, found = np.zeros(len(units), np.int32), [[] for _ in units]
+        if len(self.hubs):
+            cosines = units @ self.hubs.T
+            home = np.where(cosines.max(axis=1) >= self.least, -1 - self.groups_before - cosines.argmax(axis=1), 0).astype(np.int32)
+            for at, hub in zip(*np.nonzero(cosines >= self.reach)):
+                found[at].append(-1 - self.groups_before - int(hub))
+        free = np.flatnonzero(home == 0)
+        for i, tree in enumerate(self.trees):
+            for at, node in zip(*tree.leaves(units[free])):
+                found[free[at]].append(self.leaves_before + (i << self.depth) + int(node) - (1 << self.depth))
+        return home, found
+
+
+def plant(sample: np.ndarray, count: int, least: float, trees: int, leaf: int, groups_before: int, leaves_before: int) -> Places:
+    """Groups and trees for count vectors, fitted on a sample of them; without a sample, all are compared in one leaf."""
+    hubs = centres(sample, least, max(8, int(leaf * len(sample) / count))) if len(sample) else sample
+    others = sample[(sample @ hubs.T).max(axis=1, initial=-1) < least]
+    depth = max(0, int(np.ceil(np.log2(max(count * len(others) / max(len(sample), 1), 1) / leaf))))
+    depth = min(depth, int(np.log2(max(len(others), 8) / 8)))
+    forest = [grow(others, depth, seed, least) for seed in range(trees if depth else 1)]
+    # what is linked to a vector around a centre is at most twice the angle of a link away from the centre
+    reach = 2 * least**2 - 1 - 1e-4 if least > 0 else -2.0
+    return Places(hubs, forest, depth, reach, least, groups_before, leaves_before)
+
+
 def _units(vectors: pd.Series) -> np.ndarray:
     found = np.stack([np.asarray(v, np.float64) for v in vectors])
     return found / np.linalg.norm(found, axis=1, keepdims=True)
@@ -141,9 +184,9 @@ def near_duplicates(table: DataFrame, id_column: str = "vec_id", vector_column:
     n_links counts the other rows at a cosine of least or more, component_id is
     the smallest id that can be reached over such links, and kept tells whether
     that is the row's own.  Vectors that are null, empty or zero, or that hold
-    a null or a number that isn't finite, link with nothing; so do those of
-    another length than most.  Rows with the same vector link with each other.
-    Other columns are ignored.
+    a null or a number that isn't finite, link with nothing.  Vectors of different
+    lengths don't link, and each length has trees of its own.  Rows with the same
+    vector link with each other.  Other columns are ignored.
 
     Centres of large groups and trees are fitted on about sample different
     vectors, and every row is held against them.  Links of the vectors around a
@@ -153,37 +196,27 @@ def near_duplicates(table: DataFrame, id_column: str = "vec_id", vector_column:
     vector = F.col(vector_column).cast("array<double>")
     usable = F.coalesce((F.size(vector) > 0) & F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists(vector, lambda x: x != 0), F.lit(False))
     rows = table.select(F.col(id_column).alias("id"), F.when(usable, F.col(vector_column)).alias("vector")).withColumn("node", F.when(F.col("vector").isNotNull(), F.xxhash64("vector")))
-    sizes = rows.where("vector is not null").groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    length = sizes["size"] if sizes else 0
-    usual = F.size("vector") == length
-    distinct = stored(rows.where(usual).groupBy("node").agg(F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("id").alias("first")))
+    distinct = stored(rows.where("vector is not null").groupBy("node").agg(F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("id").alias("first")))
 
-    total = distinct.count()
-    part = F.pmod(F.xxhash64("node"), F.lit(1 << 30)) < min(1.0, sample / max(total, 1)) * (1 << 30)
+    sizes = {row["size"]: row["count"] for row in distinct.groupBy(F.size("vector").alias("size")).count().collect()}
+    part = F.pmod(F.xxhash64("node"), F.lit(1 << 30)) < min(1.0, sample / max(sum(sizes.values()), 1)) * (1 << 30)
     drawn = distinct.where(part).select("vector").toPandas()["vector"]
-    units = _units(drawn).astype(np.float32) if len(drawn) else np.empty((0, max(length, 1)), np.float32)
-    hubs = centres(units, least, max(8, int(leaf * len(units) / max(total, 1)))) if len(units) else units
-    others = units[(units @ hubs.T).max(axis=1, initial=-1) < least]
-    depth = max(0, int(np.ceil(np.log2(max(total * len(others) / max(len(units), 1), 1) / leaf))))
-    depth = min(depth, int(np.log2(max(len(others), 8) / 8)))
-    forest = [grow(others, depth, seed, least) for seed in range(trees)] if len(units) else []
-    # what is linked to a vector around a centre is at most twice the angle of a link away from the centre
-    reach = 2 * least**2 - 1 - 1e-4 if least > 0 else -2.0
+    places, groups_before, leaves_before = {}, 0, 0
+    for size, count in sorted(sizes.items()):
+        mine = drawn[drawn.map(len) == size]
+        units = _units(mine).astype(np.float32) if len(mine) else np.empty((0, size), np.float32)
+        places[size] = plant(units, count, least, trees, leaf, groups_before, leaves_before)
+        groups_before, leaves_before = groups_before + len(places[size].hubs), leaves_before + (len(places[size].trees) << places[size].depth)
 
     @F.pandas_udf("home int, leaves array<int>")
     def leaves(vectors: pd.Series) -> pd.DataFrame:
-        """Groups have the numbers below 0, and home is the one whose centre is close, or else 0; leaves of trees count from 0."""
-        units, found = _units(vectors).astype(np.float32) if len(vectors) else np.empty((0, hubs.shape[1]), np.float32), [[] for _ in vectors]
-        home = np.zeros(len(vectors), np.int32)
-        if len(hubs) and len(vectors):
-            cosines = units @ hubs.T
-            home = np.where(cosines.max(axis=1) >= least, -1 - cosines.argmax(axis=1), 0).astype(np.int32)
-            for at, hub in zip(*np.nonzero(cosines >= reach)):
-                found[at].append(-1 - int(hub))
-        free = np.flatnonzero(home == 0)
-        for i, tree in enumerate(forest):
-            for at, node in zip(*tree.leaves(units[free])):
-                found[free[at]].append((i << depth) + int(node) - (1 << depth))
+        home, found = np.zeros(len(vectors), np.int32), np.empty(len(vectors), object)
+        lengths = vectors.map(len).to_numpy()
+        for size in np.unique(lengths):
+            at = np.flatnonzero(lengths == size)
+            home[at], numbers = places[size].place(_units(vectors.iloc[at]).astype(np.float32))
+            for i, mine in zip(at, numbers):
+                found[i] = mine
         return pd.DataFrame({"home": home, "leaves": pd.Series(found, dtype=object)})
 
     def compared(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -28,6 +28,7 @@ CENTROIDS = 4
 UNKNOWN = "und"
 FARTHEST = 0.5  # of the smallest cosine among the clustered texts; below it, a text is rejected
 TRIGRAM_BITS = 18  # three-letter n-grams are told apart by hashes of that length
+BATCH = 100  # texts that a task holds vectors of at once
 COMMON = 0.002  # share of a language's texts that hold an n-gram, from which on it is familiar
 FAMILIAR = 0.5  # share of a text's three-letter n-grams that must be familiar, or else it is rejected
 
@@ -65,7 +66,7 @@ def ngram_counts(text: str | None) -> tuple[np.ndarray, np.ndarray] | None:
     pairs = (codes[:-1] << np.uint64(21)) | codes[1:]
     triples = (pairs[:-1] << np.uint64(21)) | codes[2:]
     hashes = np.concatenate([codes[1:-1], pairs, triples]) * np.uint64(0x9E3779B97F4A7C15)
-    return np.bincount(hashes >> np.uint64(52), minlength=BUCKETS), (hashes[-len(triples) :] >> np.uint64(64 - TRIGRAM_BITS)).astype(np.int64)
+    return np.bincount(hashes >> np.uint64(52), minlength=BUCKETS), (hashes[-len(triples) :] >> np.uint64(64 - TRIGRAM_BITS)).astype(np.int32)
 
 
 def _vectors(texts: pd.Series, weights: np.ndarray) -> tuple[np.ndarray, list[np.ndarray | None]]:
@@ -153,8 +154,8 @@ def predict(text: Column, model: LanguageModel) -> Column:
     @F.pandas_udf("language string, score double, rejected boolean")
     def predicted(texts: pd.Series) -> pd.DataFrame:
         parts = []
-        for start in range(0, len(texts), 500):
-            vectors, trigrams = _vectors(texts.iloc[start : start + 500], model.weights)
+        for start in range(0, len(texts), BATCH):
+            vectors, trigrams = _vectors(texts.iloc[start : start + BATCH], model.weights)
             has = np.array([found is not None and len(model.languages) > 0 for found in trigrams], bool)
             cosines = vectors @ model.centroids.T if model.languages else np.zeros((len(vectors), 1))
             score = np.where(has, np.clip(cosines.max(axis=1), 0, 1), 0.0).astype(float)

@@ -120,6 +120,12 @@ def test_labels_that_differ_in_spelling(spark):
     ]
 
 
+def test_labels_are_folded_once_each(spark):
+    rows = silver(spark, {"praca": "PRAÇA 1"}, {"praca": "PRACA-1"})
+    plan = quality.label_spelling_groups(rows)._jdf.queryExecution().optimizedPlan().toString()
+    assert "translate(" not in plan
+
+
 def test_files_with_glob_characters(spark, tmp_path):
     (tmp_path / "a[1]{x}.csv").write_bytes("é\n".encode("latin-1"))
     (tmp_path / "a1x.csv").write_text("other")

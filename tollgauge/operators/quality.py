@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollgauge.functions.columns import LABEL_FIELDS, fold_ascii
+from tollgauge.sources.warehouse import settled
 
 # A plain number as written by a machine: optional sign, digits, optional
 # '.' and digits, no spaces.  A comma makes the value text.
@@ -121,11 +122,13 @@ def label_spelling_groups(silver: DataFrame) -> DataFrame:
     """Labels of a column that are equal but for accents, spaces and punctuation, with their rows and volume.
 
     forma is what they have in common: the letters a to z and digits.  Rows are
-    added up by label before anything is folded.
+    added up by label and stored before anything is folded: Spark would move a
+    condition on forma below the sums, and fold the labels of every row.
     """
     labels = silver.unpivot(["volume_total"], LABEL_FIELDS, "coluna", "rotulo").where("rotulo is not null")
     totals = labels.groupBy("coluna", "rotulo").agg(F.count("*").alias("linhas"), F.sum("volume_total").cast("decimal(38,2)").alias("volume_total"))
-    folded = totals.withColumn("forma", F.regexp_replace(fold_ascii("rotulo"), "[^a-z0-9]", "")).where("forma <> ''")
+    forma = F.regexp_replace(fold_ascii("rotulo"), "[^a-z0-9]", "")
+    folded = settled(totals.withColumn("forma", forma), "label_totals").where("forma <> ''")
     shared = folded.groupBy("coluna", "forma").agg(F.count("*").alias("_labels")).where("_labels > 1")
     return folded.join(shared, ["coluna", "forma"]).select("coluna", "forma", "rotulo", "linhas", "volume_total")
 

@@ -60,7 +60,9 @@ def follow_files(spark: SparkSession, src: TrafficSources, root: str) -> tuple[D
     # at most one file for each year from 2016 to 2099
     files = {tuple(row): held.get(tuple(row), uuid.uuid4().hex) for row in chosen.collect()}
     added = {file: load for file, load in files.items() if file not in held}
-    changed = [*added.values(), *(load for file, load in held.items() if file not in files)]
+    withdrawn = [load for file, load in held.items() if file not in files]
+    remaining = {file: load for file, load in files.items() if file in held}
+    changed = [*added.values(), *withdrawn]
     if last and not changed:
         return read_back(spark, root, f"{last}/bronze"), read_back(spark, root, f"{last}/silver")
 
@@ -73,15 +75,19 @@ def follow_files(spark: SparkSession, src: TrafficSources, root: str) -> tuple[D
     largest = typed.groupBy("carga", *SILVER_KEY).agg(F.max(silver_ops.valid_volume()).alias("volume_total"))
     volumes = _append(largest.where(F.col("volume_total").isNotNull()), root, "delivered_volumes")
 
-    bronze, silver = _of(delivered, list(files.values())), _of(volumes, list(files.values()))
+    silver = _of(volumes, list(files.values()))
     if last:
-        touched_rows, touched_keys = _of(delivered, changed), _of(volumes, changed)
-        bronze = _sharing(bronze, touched_rows, RAW_FIELDS, "left_semi")
-        silver = _sharing(silver, touched_keys, SILVER_KEY, "left_semi")
-    bronze, silver = bronze_ops.deduplicate(bronze, table(files)), silver_ops.consolidate(silver)
-    if last:
-        bronze = _sharing(read_back(spark, root, f"{last}/bronze"), touched_rows, RAW_FIELDS, "left_anti").unionByName(bronze)
-        silver = _sharing(read_back(spark, root, f"{last}/silver"), touched_keys, SILVER_KEY, "left_anti").unionByName(silver)
+        # rows that came from a withdrawn file leave with it, unless a remaining file holds them too
+        kept = read_back(spark, root, f"{last}/bronze").where(F.col("arquivo_origem").isin([name for _, name, *_ in remaining]))
+        held_too = _of(delivered, list(remaining.values()))
+        held_too = _sharing(held_too, _of(delivered, withdrawn), RAW_FIELDS, "left_semi") if withdrawn else held_too.limit(0)
+        bronze = bronze_ops.merge_new_rows(kept, _of(delivered, list(added.values())).unionByName(held_too), table(files))
+        touched = _of(volumes, changed)
+        silver = _sharing(silver, touched, SILVER_KEY, "left_semi")
+        untouched = _sharing(read_back(spark, root, f"{last}/silver"), touched, SILVER_KEY, "left_anti")
+        silver = untouched.unionByName(silver_ops.consolidate(silver))
+    else:
+        bronze, silver = bronze_ops.deduplicate(_of(delivered, list(files.values())), table(files)), silver_ops.consolidate(silver)
 
     run = f"run-{uuid.uuid4().hex}"
     for name, content in {"bronze": bronze, "silver": silver, "files": table(files)}.items():

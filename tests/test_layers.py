@@ -10,10 +10,13 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from tests.traffic import found, line, sources
 from tollgauge.functions.columns import RAW_FIELDS, SILVER_KEY
 from tollgauge.operators import gold as gold_ops
 from tollgauge.operators import silver as silver_ops
+from tollgauge.plans import layers
 from tollgauge.plans.layers import TrafficSources
+from tollgauge.sources.warehouse import default_root, read_back
 
 
 @pytest.fixture(scope="module", params=["small_dir", "odd_dir"])
@@ -50,3 +53,12 @@ def test_traffic_fact_adds_up_to_silver(src):
     total_fact = fact.agg(F.sum("volume_total")).first()[0]
     total_silver = silver.agg(F.sum("volume_total")).first()[0]
     assert total_fact == total_silver
+
+
+def test_silver_and_its_conflicts_come_from_one_table_of_keys(spark):
+    src = sources(spark, [(1, 1, ["Praças 2021"])], {"pracas_2021.csv": (1, [line(), line(volume="7"), line(plaza="P2")])})
+    root = default_root(spark, "one_pass")
+    layers.silver_layer(spark, src.bronze(), root)
+    keys = read_back(spark, root, "silver_chaves").select("praca", "qtd_valores", F.col("volume_min").cast("int"), F.col("volume_total").cast("int"))
+    assert found(keys) == [("P1", 2, 5, 7), ("P2", 1, 5, 5)]
+    assert [row["volume_max"] for row in read_back(spark, root, "silver_conflitos").collect()] == [7]

@@ -121,3 +121,14 @@ def test_real_tables(spark, odd_dir):
     rows = silver(src.bronze())
     assert found(provenance.source_trace(src.header_free(), src.accepted()).select(*SILVER_COLUMNS)) == found(rows.select(*SILVER_COLUMNS))
     assert found(daily.with_days_added_up(src.header_free()).select(*SILVER_COLUMNS[:-1], "volume_silver")) == found(rows.select(*SILVER_COLUMNS))
+
+
+def test_added_files_need_no_lookup_of_stored_rows(spark, monkeypatch):
+    keys, sharing = [], replacements._sharing
+    monkeypatch.setattr(replacements, "_sharing", lambda rows, touched, key, how: keys.append(key) or sharing(rows, touched, key, how))
+    files = {"pracas_2021.csv": (1, [line(), line(volume="7")]), "pracas_2022.csv": (2, [line(), line(plaza="P2")])}
+    root = default_root(spark, "added")
+    replacements.follow_files(spark, sources(spark, [(1, 1, ["Praças 2021"])], files), root)
+    bronze, _ = replacements.follow_files(spark, sources(spark, [(2, 2, ["Praças 2021", "Praças 2022"])], files), root)
+    assert found(bronze.select("praca", "volume_total", "arquivo_origem")) == [("P1", "5", "pracas_2021.csv"), ("P1", "7", "pracas_2021.csv"), ("P2", "5", "pracas_2022.csv")]
+    assert RAW_FIELDS not in keys

@@ -72,6 +72,15 @@ def test_bronze_counts_its_steps_and_copies(spark, src):
     ]
 
 
+def test_copies_are_looked_up_only_where_bronze_does_not_tell_them(spark, src):
+    bronze = layers.write_bronze(spark, src, default_root(spark, "copies"))
+    copies = [("7", "pracas_2021_consolidado.csv", 10), ("8", "pracas_2020.csv", 30), ("8", "pracas_2020.csv", 50)]
+    first = layers.duplicate_rows(src, bronze, 1)
+    assert found(first.select("volume_total", "arquivo_origem", "line_no")) == copies  # not the one behind the first last copy
+    only_headers = layers.TrafficSources(src.catalog, src.landed, src.lines.where("line_no = 0"))
+    assert found(layers.duplicate_rows(only_headers, bronze).select("volume_total", "arquivo_origem", "line_no")) == copies[:1]
+
+
 def test_steps_without_any_file(spark):
     root = default_root(spark, "nothing")
     layers.write_silver(layers.write_bronze(spark, sources(spark, [(1, 1, ["Praças 2020"])], {"other.csv": (1, [HEADER])}), root), root)

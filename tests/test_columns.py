@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from tollgauge.functions.columns import extract_int, parse_br_number, parse_month, standardize_label, wear_factor
+from tollgauge.functions.columns import extract_int, parse_br_number, parse_month, standardize_label, strip_edges, wear_factor
 
 
 def _one_column(spark, values, expr):
@@ -66,6 +66,14 @@ def test_labels_trim_unicode_space_and_upper_case(spark):
     assert _one_column(spark, values, standardize_label) == ["AUTOMÁTICA", "ROTA NORTE", "NORTE SUL", None]
 
 
+def test_outer_white_space_of_any_kind_is_removed(spark):
+    points = [chr(p) for p in range(1, 0x3100)]
+    texts = [text for p in points for text in (p, f"{p}a", f"a{p}", f"{p} a{p}b {p}")] + ["", None]
+    assert _one_column(spark, texts, strip_edges) == [None if text is None else text.strip() for text in texts]
+    plan = spark.createDataFrame([("a",)], "v string").select(strip_edges(F.col("v")))._jdf.queryExecution().analyzed().toString()
+    assert "CASE WHEN" in plan  # clean texts aren't searched
+
+
 def test_wear_factor_reads_zero_as_one(spark):
     df = spark.createDataFrame([(0,), (1,), (2,), (9,)], "a int")
     assert [r[0] for r in df.select(wear_factor(F.col("a"))).collect()] == [1, 1, 16, 6561]

@@ -53,6 +53,18 @@ def test_daily_counts_beside_monthly_ones(spark):
     assert [tuple(int(x) if isinstance(x, Decimal) else x for x in row) for row in rows] == [("", "P1", date(2021, 4, 1), 1, 8, None, None), ("ROTA", "P1", date(2021, 3, 1), 2, 12, 15, 3)]
 
 
+def test_marts_are_named_after_silver_is_added_up(spark, monkeypatch):
+    plans, fact = [], gold.operational_fact
+
+    def noted(rows, within):
+        plans.append(rows._jdf.queryExecution().analyzed().toString())
+        return fact(rows, within)
+
+    monkeypatch.setattr(gold, "operational_fact", noted)
+    marts.write_marts(silver(spark, {"mes_ano": date(2021, 4, 1)}), default_root(spark, "named_marts"))
+    assert plans and "xxhash64" not in plans[0]
+
+
 def test_marts_keep_operators_apart(spark):
     march, april = {"mes_ano": date(2021, 3, 1)}, {"mes_ano": date(2021, 4, 1)}
     rows = silver(

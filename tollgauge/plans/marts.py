@@ -34,7 +34,7 @@ def _path(root: str, name: str) -> str:
 def write_marts(silver: DataFrame, root: str) -> None:
     """Build the eight Gold tables of every operator that silver has rows of; marts of other operators stay."""
     spark, run = silver.sparkSession, f"run_{uuid.uuid4().hex}"
-    rows = gold.fill_labels(silver).withColumn(MART, mart_name(F.col("concessionaria")))
+    rows = gold.fill_labels(silver).withColumn("_operator", F.col("concessionaria"))
 
     def store(table: DataFrame, name: str) -> DataFrame:
         # dealt by operator, but a large operator's rows are still split
@@ -42,8 +42,12 @@ def write_marts(silver: DataFrame, root: str) -> None:
         dealt.write.mode("append").partitionBy("run", MART).parquet(_path(root, name))
         return spark.read.schema(dealt.schema).parquet(_path(root, name)).where(F.col("run") == run).drop("run")
 
-    traffic = store(gold.traffic_fact(rows, [MART]), "fato_trafego")
-    operational = store(gold.operational_fact(rows, [MART]), "fato_operacional")
+    def named(fact: DataFrame) -> DataFrame:
+        # names are folded for a fact's rows, of which there are fewer than of Silver's
+        return fact.select(mart_name(F.col("_operator")).alias(MART), "*").drop("_operator")
+
+    traffic = store(named(gold.traffic_fact(rows, ["_operator"])), "fato_trafego")
+    operational = store(named(gold.operational_fact(rows, ["_operator"])), "fato_operacional")
     for name, table in gold.dimensions(traffic, operational, [MART]).items():
         store(table, name)
 

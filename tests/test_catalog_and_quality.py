@@ -94,6 +94,20 @@ def test_conflicts_and_keys(spark):
     assert found(silver_ops.key_check(silver(spark, {"mes_ano": march}, {"mes_ano": march, "volume_total": 3}, {"praca": None}, {"praca": None}, {"praca": "P2"}))) == [(5, 3, 2)]
 
 
+def test_keys_are_compared_only_if_checksums_repeat(spark, monkeypatch):
+    march, checks, check = date(2021, 3, 1), [], silver_ops.key_check
+    monkeypatch.setattr(silver_ops, "key_check", lambda df: checks.append(df) or check(df))
+    bronze = spark.createDataFrame([tuple(line(plaza=plaza).split(";")) for plaza in "AB"], HEADER.replace(";", " string,") + " string")
+    stored = layers.silver_layer(spark, bronze, default_root(spark, "unique"))
+    assert stored.count() == 2 and not checks
+    monkeypatch.setattr(layers, "write_silver", lambda *_: silver(spark, {"mes_ano": march}, {"mes_ano": march, "volume_total": 3}))
+    with pytest.raises(ValueError, match="1 rows repeat"):
+        layers.silver_layer(spark, bronze, default_root(spark, "repeated"))
+    # two keys with one checksum, as a null adds nothing to it
+    monkeypatch.setattr(layers, "write_silver", lambda *_: silver(spark, {"sentido": None, "tipo_cobranca": "X"}, {"sentido": "X", "tipo_cobranca": None}))
+    assert layers.silver_layer(spark, bronze, default_root(spark, "alike")).count() == 2 and len(checks) == 2
+
+
 def test_profiles_of_raw_values(spark):
     rows = spark.createDataFrame([("2", "1.5", "b"), ("Moto", "1,5", "a"), (None, None, "b"), ("-4", "", "c"), (" 2", "7", None)], BRONZE)
     assert [tuple(r) for r in quality.null_profile(rows).collect()] == [("categoria_eixo", 1, 20.0), ("volume_total", 1, 20.0), ("tipo_de_veiculo", 1, 20.0)]
